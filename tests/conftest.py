@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -51,6 +52,10 @@ def duck(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):
+        return v.date() if v.tzinfo is None else v
     if isinstance(v, float) and v == 0.0:
         return 0.0
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
