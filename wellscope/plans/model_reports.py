@@ -25,14 +25,15 @@ def _scores(spark: SparkSession, root: str, holdout: bool) -> DataFrame:
     return mt.with_auc_score(df)
 
 
-def _classification_table(df: DataFrame, by: list[str]) -> DataFrame:
+def classification_table(df: DataFrame, by: list[str]) -> DataFrame:
+    """Confusion counts, accuracy, precision, recall, F1 and AUC per group of scored rows."""
     counts = mt.with_classification_metrics(mt.classification_counts(df, by))
     return counts.join(mt.roc_auc(df, by), by, "left")
 
 
 def holdout_classification_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy, precision, recall, F1 and exact AUC per classifier on hold-out rows."""
-    out = _classification_table(_scores(spark, root, True), ["model"])
+    out = classification_table(_scores(spark, root, True), ["model"])
     return out.select("model", "rows", "accuracy", "precision", "recall", "f1", "auc")
 
 
@@ -47,7 +48,7 @@ def confusion_matrix_by_model(spark: SparkSession, root: str) -> DataFrame:
 
 def cv_classification_folds(spark: SparkSession, root: str) -> DataFrame:
     """F1 and AUC of each classifier on each cross-validation fold."""
-    out = _classification_table(_scores(spark, root, False), ["model", "fold"])
+    out = classification_table(_scores(spark, root, False), ["model", "fold"])
     return out.select("model", "fold", "rows", "f1", "auc")
 
 
