@@ -80,3 +80,20 @@ def mean_baseline_predictions(spark: SparkSession, root: str, seed: int = SEED)
     return split.filter(F.col("split") == "test").select(
         "response_id", F.col("phq9_total").alias("actual"),
         F.lit(mean).cast("double").alias("predicted"))
+
+
+def iterative_impute_survey(spark: SparkSession, root: str, rounds: int = 10) -> DataFrame:
+    """Chained-regression imputation of every numeric column of the distinct submissions."""
+    from pyspark.sql import types as T
+    from wellscope.operators.impute import iterative_impute
+    from wellscope.sources.tables import survey_responses
+    df = survey_responses(spark, root)
+    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    return iterative_impute(df, cols, "response_id", rounds)
+
+
+def embed_posts(spark: SparkSession, root: str, make_encoder=None, dim: int = 768) -> DataFrame:
+    """Sentence vectors of every prepared post's normalised text (zeros without an encoder)."""
+    from wellscope.operators.embeddings import embed_text
+    posts = prepared_posts(spark, root, truncate=True)
+    return embed_text(posts, "normalized_text", make_encoder, dim).select("post_id", "embedding")
