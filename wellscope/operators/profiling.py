@@ -42,20 +42,20 @@ def null_counts(df: DataFrame) -> DataFrame:
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max per column.
 
-    NULL and NaN are skipped. Quartiles use Spark's exact ``percentile``, which
-    interpolates linearly at position ``q * (count - 1)``.
+    NULL and NaN are skipped. The columns are unpivoted to ``(column_name,
+    value)`` pairs inside the scan's stage and summarised by one grouped
+    aggregate; quartiles use Spark's exact ``percentile`` (linear interpolation
+    at ``q * (count - 1)``), whose state is one counter per distinct value.
     """
-    clean = df.select(*[nan_to_null(c).alias(c) for c in cols])
-    stats = []
-    for c in cols:
-        q = F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        stats.append(F.struct(
-            F.lit(c).alias("column_name"), F.count(c).alias("count"), F.avg(c).alias("mean"),
-            F.stddev_samp(c).alias("std"), F.min(c).alias("min"),
-            q[0].alias("p25"), q[1].alias("p50"), q[2].alias("p75"),
-            F.max(c).alias("max")).alias(c))
-    wide = clean.agg(*stats)
-    return wide.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("s")).select("s.*")
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), nan_to_null(c).cast("double").alias("v"))
+        for c in cols])).alias("p")).select("p.*")
+    q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    stats = pairs.groupBy("column_name").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), q.alias("_q"), F.max("v").alias("max"))
+    return stats.select("column_name", "count", "mean", "std", "min", F.col("_q")[0].alias("p25"),
+                        F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
 
 
 def rows_per_key(df: DataFrame, key: str) -> DataFrame:
