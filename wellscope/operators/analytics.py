@@ -43,18 +43,25 @@ def severity_distribution(df: DataFrame, col: str = "depression_severity",
 
 
 def _pair_matrix(df: DataFrame, cols: list[str], value_fn, name: str) -> DataFrame:
-    """One aggregate row with a value per ordered pair, unpivoted to long form."""
-    aggs = [value_fn(a, b).alias(f"{a}|{b}") for a in cols for b in cols]
-    wide = df.agg(*aggs)
-    long = wide.unpivot([], [f"{a}|{b}" for a in cols for b in cols], "pair", name)
-    parts = F.split(F.col("pair"), r"\|")
-    return long.select(parts[0].alias("item_a"), parts[1].alias("item_b"), F.col(name))
+    """One aggregate row with a value per unordered pair, unpivoted to every ordered pair.
+
+    The measures are symmetric, so only the upper triangle is aggregated and
+    each value is emitted for both orders.
+    """
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    wide = df.agg(*[value_fn(a, b).alias(f"{a}|{b}") for a, b in pairs])
+    both = wide.select(F.explode(F.array(*[
+        F.struct(F.lit(x).alias("item_a"), F.lit(y).alias("item_b"), F.col(f"`{a}|{b}`").alias(name))
+        for a, b in pairs for x, y in ({(a, b), (b, a)})])).alias("p"))
+    return both.select("p.*")
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair; NULL when a column is constant."""
+    sd = {c: F.stddev_samp(c) for c in cols}
+
     def corr(a, b):
-        return F.when((F.stddev_samp(a) > 0) & (F.stddev_samp(b) > 0), F.corr(a, b))
+        return F.when((sd[a] > 0) & (sd[b] > 0), F.corr(a, b))
     return _pair_matrix(df, cols, corr, "correlation")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -104,6 +105,13 @@ def _terms(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return posts, ops.post_terms(posts)
 
 
+def _persisted_terms(spark: SparkSession, root: str) -> tuple[int, DataFrame]:
+    """Post-term counts, kept for the vocabulary, the document count and the weights."""
+    posts, terms = _terms(spark, root)
+    terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
+    return posts.count(), terms
+
+
 def tfidf_vocabulary(spark: SparkSession, root: str, max_features: int = 5000) -> DataFrame:
     """The most frequent unigrams and bigrams of the prepared corpus."""
     _, terms = _terms(spark, root)
@@ -112,9 +120,10 @@ def tfidf_vocabulary(spark: SparkSession, root: str, max_features: int = 5000) -
 
 def tfidf_weights(spark: SparkSession, root: str, max_features: int = 5000) -> DataFrame:
     """L2-normalised TF-IDF weight of every vocabulary term in every post."""
-    posts, terms = _terms(spark, root)
-    vocab = ops.vocabulary(terms, max_features)
-    return ops.tfidf(terms, vocab, posts.count()).select("post_id", "term", "weight")
+    n_docs, terms = _persisted_terms(spark, root)
+    vocab = F.broadcast(spark.createDataFrame(ops.vocabulary(terms, max_features).collect(),
+                                              ops.vocabulary(terms, max_features).schema))
+    return ops.tfidf(terms, vocab, n_docs).select("post_id", "term", "weight")
 
 
 def top_terms_positive_posts(spark: SparkSession, root: str, n: int = 200) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wellscope.operators import features as fx
 from wellscope.operators import sampling as sm
+from wellscope.operators.partitioning import right_size
 from wellscope.plans.post_reports import prepared_posts
 from wellscope.plans.survey_reports import prepared
 
@@ -97,3 +98,14 @@ def embed_posts(spark: SparkSession, root: str, make_encoder=None, dim: int = 76
     from wellscope.operators.embeddings import embed_text
     posts = prepared_posts(spark, root, truncate=True)
     return embed_text(posts, "normalized_text", make_encoder, dim).select("post_id", "embedding")
+
+
+def smote_balance_posts(spark: SparkSession, root: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    """Training posts plus synthetic minority rows between exact nearest neighbours."""
+    from wellscope.operators.text import STAT_FEATURES
+    posts = labelled_posts(spark, root)
+    split = sm.stratified_split(posts.select("post_id", "class_label"), "post_id", "class_label", 0.2, seed)
+    train = posts.join(split.filter(F.col("split") == "train").select("post_id"), "post_id")
+    # several passes follow (counts, blocks, ranks), so the prepared rows are kept once
+    train = right_size(train.select("post_id", "class_label", *STAT_FEATURES))
+    return sm.smote(train, "post_id", "class_label", STAT_FEATURES, k, seed)
