@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from wellscope.operators import analytics
 from wellscope.operators.joins import one_row
 from wellscope.operators.sequence import trailing_mean_by_key
-from wellscope.operators.survey import ITEMS, clean_and_fill, items_nan_as_null, flag_missing, \
-    impute_group_mean, prepare_survey
+from wellscope.operators.scaling import standardize
+from wellscope.operators.survey import ITEMS, SCALED_COLS, add_scores, clean_and_fill, flag_missing, \
+    impute_group_mean, items_nan_as_null, prepare_survey
 from wellscope.session import work_path
 from wellscope.sources.tables import survey_responses, write_and_reload
 
@@ -36,20 +37,29 @@ def prepared(spark: SparkSession, root: str, scale: bool = False,
 def prepare_survey_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean, impute, validate and score every submission; write the prepared table.
 
-    One pass over the distinct submissions measures the missing rate and the
-    rows dropped by each rule (logged), then the prepared table is written to
-    ``out`` (default: under the shared checkpoint folder) and read back.
+    One aggregate pass over the distinct submissions measures the missing rate,
+    the rows dropped by each rule (logged) and the scaling moments of the kept
+    rows together; the prepared table is then written to ``out`` (default:
+    under the shared checkpoint folder) and read back.
     """
-    checked = clean_and_fill(survey_responses(spark, root))
-    stats = one_row(checked.agg(
+    scored = add_scores(clean_and_fill(survey_responses(spark, root)))
+    kept = F.col("invalid_reason").isNull()
+    moments_aggs = []
+    for c in SCALED_COLS:
+        moments_aggs += [F.avg(F.when(kept, F.col(c))).alias(f"m_{c}"),
+                         F.stddev_pop(F.when(kept, F.col(c))).alias(f"s_{c}")]
+    stats = one_row(scored.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("missing_flag")).alias("with_missing"),
         F.count_if(F.col("invalid_reason") == "sparse").alias("sparse"),
-        F.count_if(F.col("invalid_reason").isin("item_range", "total_range")).alias("range")))
+        F.count_if(F.col("invalid_reason").isin("item_range", "total_range")).alias("range"),
+        *moments_aggs))
     rate = 100.0 * stats["with_missing"] / stats["rows"] if stats["rows"] else 0.0
     log.info("survey missing rate %.2f%% of %d submissions", rate, stats["rows"])
     log.info("survey rows dropped: %d sparse, %d out of range", stats["sparse"], stats["range"])
-    table = prepare_survey(survey_responses(spark, root), scale=True)
+    moments = {c: (stats[f"m_{c}"], stats[f"s_{c}"]) for c in SCALED_COLS}
+    base = [c for c in PREPARED_COLUMNS if not c.endswith("_scaled")]
+    table = standardize(scored.filter(kept).select(*base), SCALED_COLS, stats=moments)
     path = out or work_path(spark, "tables", "prepared_survey")
     return write_and_reload(table.select(*PREPARED_COLUMNS), path)
 
