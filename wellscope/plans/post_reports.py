@@ -14,7 +14,7 @@ from wellscope.operators import analytics
 from wellscope.operators import text as ops
 from wellscope.operators.joins import attach_small
 from wellscope.operators.scaling import standardize
-from wellscope.session import work_path
+from wellscope.session import run_path
 from wellscope.sources.tables import POSTS, post_clusters, read_table, write_and_reload
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def prepare_posts_table(spark: SparkSession, root: str, out: str | None = None)
     log.info("posts: %d rows, %d blank, %d without a class", counts["rows"], counts["blank"],
              counts["unlabelled"])
     table = ops.prepare_posts(raw, load_lexicons(spark, root))
-    path = out or work_path(spark, "tables", "prepared_posts")
+    path = out or run_path(spark, "prepared_posts")
     result = write_and_reload(table, path)
     dist = {r["class_label"]: r["count"] for r in result.groupBy("class_label").count().collect()}
     log.info("posts kept %d; class distribution %s", sum(dist.values()), dist)

@@ -17,7 +17,7 @@ from wellscope.operators.sequence import trailing_mean_by_key
 from wellscope.operators.scaling import standardize
 from wellscope.operators.survey import ITEMS, SCALED_COLS, add_scores, clean_and_fill, flag_missing, \
     impute_group_mean, items_nan_as_null, prepare_survey
-from wellscope.session import work_path
+from wellscope.session import run_path
 from wellscope.sources.tables import survey_responses, write_and_reload
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def prepare_survey_table(spark: SparkSession, root: str, out: str | None = None)
     moments = {c: (stats[f"m_{c}"], stats[f"s_{c}"]) for c in SCALED_COLS}
     base = [c for c in PREPARED_COLUMNS if not c.endswith("_scaled")]
     table = standardize(scored.filter(kept).select(*base), SCALED_COLS, stats=moments)
-    path = out or work_path(spark, "tables", "prepared_survey")
+    path = out or run_path(spark, "prepared_survey")
     return write_and_reload(table.select(*PREPARED_COLUMNS), path)
 
 
@@ -95,7 +95,7 @@ def quarantine_invalid_responses(spark: SparkSession, root: str, out: str | None
     bad = df.filter(F.col("invalid_reason").isNotNull()).select(
         "response_id", "user_id", F.col("invalid_reason").alias("reason"),
         F.greatest(*[F.col(c) for c in ITEMS]).alias("max_item"))
-    path = out or work_path(spark, "tables", "survey_quarantine")
+    path = out or run_path(spark, "survey_quarantine")
     return write_and_reload(bad, path)
 
 

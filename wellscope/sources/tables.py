@@ -50,9 +50,13 @@ def post_clusters(spark: SparkSession, root: str) -> DataFrame:
     return distinct_by_key(read_table(spark, root, POST_CLUSTERS), "post_id")
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> str:
-    """Write ``df`` (Parquet by default, CSV with a header for reports)."""
+    """Write ``df`` (Parquet by default, CSV with a header for reports).
+
+    By default an existing table at ``path`` is an error rather than replaced,
+    so a job never deletes data it did not write in the same run.
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
