@@ -50,3 +50,14 @@ def test_histogram_constant_residuals(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 1.0)], "model string, residual double")
     rows = mt.residual_histogram(df).orderBy("bin").collect()
     assert len(rows) == 20 and rows[0].rows == 2 and sum(r.rows for r in rows) == 2
+
+
+def test_exclusive_running_sum_splits_hot_key(spark):
+    from wellscope.operators.sequence import exclusive_running_sum
+    # made-up levels: key "a" holds most rows so it spans several range partitions
+    rows = [("a", float(i), i % 7) for i in range(400)] + [("b", float(i), 1) for i in range(30)]
+    df = spark.createDataFrame(rows, "k string, s double, v long")
+    got = exclusive_running_sum(df, "k", "s", "v", "before", partitions=6).toPandas()
+    got = got.sort_values(["k", "s"]).reset_index(drop=True)
+    want = got.groupby("k").v.cumsum() - got.v
+    assert (got.before == want).all()

@@ -7,7 +7,7 @@ results come from one pass each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellscope.operators.joins import attach_small
@@ -42,15 +42,17 @@ def roc_auc(df: DataFrame, by: list[str], label: str = "label", score: str = "sc
     """Exact area under the ROC curve per group, ties counting one half.
 
     Rows are first reduced to counts per distinct ``(group, score)``; the
-    running count of negatives below each score is a window over those
-    aggregated score levels, not over raw rows. NULL when a class is absent.
+    running count of negatives below each score level comes from
+    ``exclusive_running_sum``, which range-partitions the levels so one
+    model's levels are not confined to a single task. NULL when a class is absent.
     """
+    from wellscope.operators.sequence import exclusive_running_sum
     levels = (df.filter(F.col(score).isNotNull() & F.col(label).isin(0, 1))
-              .groupBy(*by, score)
+              .groupBy(F.concat_ws("\u0001", *[F.col(c).cast("string") for c in by]).alias("_g"),
+                       *by, score)
               .agg(F.count_if(F.col(label) == 1).alias("_pos"),
                    F.count_if(F.col(label) == 0).alias("_neg")))
-    below = Window.partitionBy(*by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    levels = levels.withColumn("_neg_below", F.coalesce(F.sum("_neg").over(below), F.lit(0)))
+    levels = exclusive_running_sum(levels, "_g", score, "_neg", "_neg_below")
     wins = F.col("_pos") * (F.col("_neg_below") + 0.5 * F.col("_neg"))
     return levels.groupBy(*by).agg(
         F.try_divide(F.sum(wins), (F.sum("_pos") * F.sum("_neg")).cast("double")).alias("auc"))
