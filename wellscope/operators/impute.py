@@ -22,7 +22,7 @@ from wellscope.session import ensure_checkpoint_dir
 from wellscope.sources.tables import nan_to_null
 
 GRAM_SCHEMA = T.StructType([T.StructField("j", T.IntegerType()), T.StructField("a", T.IntegerType()),
-                            T.StructField("b", T.IntegerType()), T.StructField("g", T.DoubleType())])
+                            T.StructField("g", T.ArrayType(T.DoubleType()))])
 
 
 def _masked_grams(cols: list[str]):
@@ -37,9 +37,25 @@ def _masked_grams(cols: list[str]):
             for j in range(p):
                 zj = z[m[:, j]]
                 total[j] += zj.T @ zj
-        j, a, b = (i.ravel() for i in np.indices(total.shape))
-        yield pd.DataFrame({"j": j.astype("int32"), "a": a.astype("int32"), "b": b.astype("int32"),
-                            "g": total[j, a, b]})
+        j, a = (i.ravel() for i in np.indices(total.shape[:2]))
+        yield pd.DataFrame({"j": j.astype("int32"), "a": a.astype("int32"),
+                            "g": list(total.reshape(-1, p + 1))})
+    return fn
+
+
+def _refill(cols: list[str], coef: np.ndarray):
+    """Replace the missing cells of each column with its regression on the others."""
+    obs_cols = [f"_obs_{c}" for c in cols]
+
+    def fn(batches):
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float)
+            z = np.hstack([np.ones((len(x), 1)), x])
+            pred = z @ coef.T
+            m = pdf[obs_cols].to_numpy(dtype=bool)
+            out = pdf.copy()
+            out[cols] = np.where(m, x, pred)
+            yield out
     return fn
 
 
@@ -70,22 +86,24 @@ def iterative_impute(df: DataFrame, cols: list[str], key: str, rounds: int = 10,
     cur = cur.checkpoint()
     p = len(cols)
     for _ in range(rounds):
+        zero = F.array_repeat(F.lit(0.0), p + 1)
+        summed = F.aggregate(F.collect_list("g"), zero,
+                             lambda acc, g: F.zip_with(acc, g, lambda u, v: u + v))
         rows = (cur.select(*cols, *[f"_obs_{c}" for c in cols])
                 .mapInPandas(_masked_grams(cols), GRAM_SCHEMA)
-                .groupBy("j", "a", "b").agg(F.sum("g").alias("g")).collect())
+                .groupBy("j", "a").agg(summed.alias("g")).collect())
         grams = np.zeros((p, p + 1, p + 1))
         for r in rows:
-            grams[r["j"], r["a"], r["b"]] = r["g"]
+            grams[r["j"], r["a"]] = r["g"]
         coefs = _solve(grams, ridge)
-        updates = {}
-        for j, c in enumerate(cols):
-            beta = coefs[j]
+        # row j: intercept then one weight per column, 0 on itself; unsolvable columns keep values
+        coef = np.zeros((p, p + 1))
+        for j, beta in enumerate(coefs):
             if beta is None:
+                coef[j, j + 1] = 1.0
                 continue
-            others = [k for k in range(p) if k != j]
-            pred = F.lit(float(beta[0]))
-            for w, k in zip(beta[1:], others):
-                pred = pred + F.lit(float(w)) * F.col(cols[k])
-            updates[c] = F.when(F.col(f"_obs_{c}"), F.col(c)).otherwise(pred)
-        cur = cur.withColumns(updates).checkpoint()
+            others = [k + 1 for k in range(p) if k != j]
+            coef[j, 0] = beta[0]
+            coef[j, others] = beta[1:]
+        cur = cur.mapInPandas(_refill(cols, coef), cur.schema).checkpoint()
     return cur.select(key, *cols)
