@@ -199,3 +199,15 @@ def test_truncation_and_sentiment_trend(spark, case):
     assert trend.rows == len(lab)
     assert trend.slope == pytest.approx(slope, rel=1e-9)
     assert trend.intercept == pytest.approx(y.mean() - slope * x.mean(), rel=1e-9, abs=1e-12)
+
+
+def test_approx_length_cap(spark, case):
+    folder, _, prep = case
+    got = rep.approx_length_cap(spark, folder).collect()[0]
+    lengths = np.sort(prep.text_length.to_numpy())
+    n = len(lengths)
+    assert got.rows == n
+    ranks = np.nonzero(lengths == got.cap)[0] + 1
+    # ranks are integers, so a small corpus needs up to one rank of slack beyond 0.5%
+    assert len(ranks) and np.min(np.abs(ranks - 0.95 * n)) <= 0.005 * n + 1
+    assert got.truncated == int((lengths > got.cap).sum())

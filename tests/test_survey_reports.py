@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -92,3 +93,17 @@ def test_user_trend_independent_of_partitioning(spark, root):
     b = trailing_mean_by_key(df.repartition(17), "user_id", order, "phq9_total", 30,
                              partitions=23).toPandas()
     assert_frames_match(a[b.columns], b, ["response_id"], tol=1e-9)
+
+
+def test_approx_quantiles_within_rank_tolerance(spark, root):
+    exact = duck(root, sql.PREPARED_SURVEY_CTE + " SELECT sex, phq9_total FROM p WHERE sex IS NOT NULL")
+    got = rep.approx_total_quantiles_by_sex(spark, root).toPandas().set_index("sex")
+    for sex, g in exact.groupby("sex"):
+        vals = np.sort(g.phq9_total.to_numpy())
+        n = len(vals)
+        assert got.loc[sex, "rows"] == n
+        for q, col in [(0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.95, "p95")]:
+            v = got.loc[sex, col]
+            ranks = np.nonzero(np.isclose(vals, v))[0] + 1
+            # ranks are integers, so a small group needs up to one rank of slack beyond 1%
+            assert len(ranks) and np.min(np.abs(ranks - q * n)) <= 0.01 * n + 1
