@@ -90,3 +90,17 @@ def test_merge_is_idempotent_and_order_free(spark, small_root):
     pd.testing.assert_frame_equal(a, c)
     want = duck(small_root, sql.UPSERT_SURVEY_SQL)
     assert_frames_match(a, want[list(a.columns)], ["user_id", "event_time"])
+
+
+def test_stream_scoring_equals_batch_scoring(spark, small_root):
+    from wellscope.streaming.post_scoring import fit_scorer, score, start_scoring
+    scorer = fit_scorer(spark, small_root, num_trees=10)
+    posts = read_table(spark, small_root, "posts")
+    out = tempfile.mkdtemp(prefix="wellscope-scoring-")
+    stream = spark.readStream.schema(posts.schema).option("pathGlobFilter", "posts.parquet") \
+        .parquet(small_root)
+    start_scoring(stream, scorer, f"{out}/t", f"{out}/c").awaitTermination()
+    streamed = spark.read.parquet(f"{out}/t").toPandas().sort_values("post_id").reset_index(drop=True)
+    batch = score(posts, scorer).toPandas().sort_values("post_id").reset_index(drop=True)
+    pd.testing.assert_frame_equal(streamed[batch.columns], batch)
+    assert set(streamed.risk_level) <= {"high", "medium", "low"}
