@@ -81,3 +81,31 @@ def nan_to_null(col):
     """Double NaN becomes NULL so that aggregates skip it like a missing value."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+
+
+# Uploaded questionnaire headers use dotted names; tables use these instead.
+CSV_RENAMES = {"happiness.score": "happiness_score", "time": "event_time",
+               "period.name": "period_name", "start.time": "start_time", "phq.day": "phq_day"}
+
+
+def read_csv(spark: SparkSession, path: str, schema=None, limit: int | None = None,
+             encoding: str = "UTF-8", multiline: bool = True) -> DataFrame:
+    """Header CSV scan with quoted multi-line fields; dotted column names are renamed.
+
+    Without ``schema`` the column types are inferred (an extra pass over the
+    files). A ``limit`` keeps the first rows only, for previews.
+    """
+    reader = (spark.read.option("header", True).option("escape", '"')
+              .option("multiLine", multiline).option("encoding", encoding))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    df = reader.csv(path)
+    df = df.toDF(*[CSV_RENAMES.get(c, c.replace(".", "_")) for c in df.columns])
+    return df.limit(limit) if limit is not None else df
+
+
+def load_tables(spark: SparkSession, root: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Every table under ``root`` that exists (all known tables by default), by name."""
+    from wellscope.streaming.batch_tables import path_exists
+    wanted = names or [SURVEY, PREDICTIONS, POSTS, POST_SCORES, POST_CLUSTERS, UPLOADS, LEXICON,
+                       FEATURE_WEIGHTS]
+    return {n: read_table(spark, root, n) for n in wanted if path_exists(spark, table_path(root, n))}
