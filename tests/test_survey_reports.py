@@ -26,6 +26,7 @@ CASES = [
     ("quarantine_invalid_responses", sql.QUARANTINE_SQL, ["response_id"]),
     ("prepare_survey_table", sql.PREPARED_SURVEY_SQL, ["response_id"]),
     ("survey_cluster_profile", sql.SURVEY_CLUSTER_PROFILE_SQL, ["cluster"]),
+    ("period_mean_total", sql.PERIOD_MEAN_TOTAL_SQL, ["period_name"]),
 ]
 
 

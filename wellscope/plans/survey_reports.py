@@ -139,6 +139,13 @@ def group_mean_by_sex(spark: SparkSession, root: str) -> DataFrame:
     return analytics.group_mean(prepared(spark, root, keep=["sex"]), "sex", "phq9_total")
 
 
+def period_mean_total(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions and mean total per period of the day, as recorded (exact strings)."""
+    df = prepared(spark, root, keep=["period_name"])
+    return analytics.group_mean(df, "period_name", "phq9_total").select(
+        "period_name", "rows", "mean_total")
+
+
 def happiness_total_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Joint counts of happiness rating and total."""
     return analytics.pair_counts(prepared(spark, root, keep=["happiness_score"]),

@@ -125,3 +125,8 @@ SELECT CAST(CASE WHEN phq9_total < 10 THEN 0 WHEN phq9_total < 20 THEN 1 ELSE 2
        avg(symptom_count) AS symptom_count_mean
 FROM p GROUP BY 1 ORDER BY 1
 """
+
+PERIOD_MEAN_TOTAL_SQL = PREPARED_SURVEY_CTE + """
+SELECT period_name, count(*) AS rows, avg(phq9_total) AS mean_total FROM p
+WHERE period_name IS NOT NULL GROUP BY period_name
+"""
