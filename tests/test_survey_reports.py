@@ -27,6 +27,8 @@ CASES = [
     ("prepare_survey_table", sql.PREPARED_SURVEY_SQL, ["response_id"]),
     ("survey_cluster_profile", sql.SURVEY_CLUSTER_PROFILE_SQL, ["cluster"]),
     ("period_mean_total", sql.PERIOD_MEAN_TOTAL_SQL, ["period_name"]),
+    ("user_severity_transitions", sql.USER_SEVERITY_TRANSITIONS_SQL,
+     ["user_id", "from_severity", "to_severity"]),
 ]
 
 
@@ -108,3 +110,20 @@ def test_approx_quantiles_within_rank_tolerance(spark, root):
             ranks = np.nonzero(np.isclose(vals, v))[0] + 1
             # ranks are integers, so a small group needs up to one rank of slack beyond 1%
             assert len(ranks) and np.min(np.abs(ranks - q * n)) <= 0.01 * n + 1
+
+
+def test_previous_by_key_independent_of_partitioning(spark):
+    from wellscope.operators.sequence import previous_by_key
+    # made-up rows: key 1 holds most rows, so it spans many range partitions
+    rows = [(i, 1 if i % 5 else 2 + i % 3, float(i), f"v{i}") for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, k long, t double, v string")
+    a = previous_by_key(df, "k", ["t", "id"], "v", "prev", partitions=3).toPandas().set_index("id")
+    b = previous_by_key(df.repartition(5), "k", ["t", "id"], "v", "prev", partitions=29).toPandas() \
+        .set_index("id")
+    assert a.prev.sort_index().equals(b.prev.sort_index())
+    first = {k: min(i for i, kk, _, _ in rows if kk == k) for k in {r[1] for r in rows}}
+    assert all(pd_isna(a.prev[i]) for i in first.values())
+
+
+def pd_isna(v):
+    return v is None or v != v

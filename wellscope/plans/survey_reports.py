@@ -134,6 +134,24 @@ def user_trend_rolling(spark: SparkSession, root: str) -> DataFrame:
     return rolled.select("response_id", "user_id", "phq_day", "phq9_total", "moving_avg")
 
 
+def user_severity_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Per respondent, how often consecutive submissions move between severity bands.
+
+    Submissions are ordered by study day, answer time and id (rows without a
+    study day are left out); each submission after a respondent's first counts
+    one move from the previous submission's band to its own (staying in a band
+    counts too).
+    """
+    from wellscope.operators.sequence import previous_by_key
+    df = prepared(spark, root, keep=["phq_day", "event_time"]).filter(F.col("phq_day").isNotNull()) \
+        .select("response_id", "user_id", "phq_day", "event_time", "depression_severity")
+    moved = previous_by_key(df, "user_id", ["phq_day", "event_time", "response_id"],
+                            "depression_severity", "from_severity")
+    return (moved.filter(F.col("from_severity").isNotNull())
+            .groupBy("user_id", "from_severity", F.col("depression_severity").alias("to_severity"))
+            .agg(F.count(F.lit(1)).alias("transitions")))
+
+
 def group_mean_by_sex(spark: SparkSession, root: str) -> DataFrame:
     """Mean total per exact sex string."""
     return analytics.group_mean(prepared(spark, root, keep=["sex"]), "sex", "phq9_total")

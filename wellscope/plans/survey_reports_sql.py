@@ -130,3 +130,12 @@ PERIOD_MEAN_TOTAL_SQL = PREPARED_SURVEY_CTE + """
 SELECT period_name, count(*) AS rows, avg(phq9_total) AS mean_total FROM p
 WHERE period_name IS NOT NULL GROUP BY period_name
 """
+
+USER_SEVERITY_TRANSITIONS_SQL = PREPARED_SURVEY_CTE + """
+, o AS (SELECT user_id, depression_severity AS to_severity,
+               lag(depression_severity) OVER (PARTITION BY user_id ORDER BY phq_day, event_time, response_id)
+                 AS from_severity
+        FROM p WHERE phq_day IS NOT NULL)
+SELECT user_id, from_severity, to_severity, count(*) AS transitions FROM o
+WHERE from_severity IS NOT NULL GROUP BY ALL
+"""
