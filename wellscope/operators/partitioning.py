@@ -23,3 +23,14 @@ def right_size(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
     want = max(1, math.ceil(n / rows_per_partition))
     out = df.coalesce(want) if want < df.rdd.getNumPartitions() else df.repartition(want)
     return out.persist(StorageLevel.MEMORY_AND_DISK) if persist else out
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when it has fewer partitions.
+
+    CPU-heavy row work (text rules) on a small input stored as one row group
+    would otherwise run in a single task; inputs that already have enough
+    partitions are returned unchanged, so large tables pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

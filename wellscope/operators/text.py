@@ -8,6 +8,7 @@ results reach the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,6 +82,8 @@ def prepare_posts(posts: DataFrame, lex: Lexicons, cap: int | None | str = "auto
     df = add_text_features(df, lex)
     df = df.withColumn("class_label", tx.label_code("class"))
     if cap == "auto":
+        # the cap needs every length first; keep the tokenised rows rather than tokenise twice
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
         cap = length_quantile_cap(df, q)
     df = truncate(df, cap)
     return df.select(*PREPARED_POST_COLUMNS)

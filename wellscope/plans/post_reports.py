@@ -13,6 +13,7 @@ from wellscope.functions.lexicons import load_lexicons
 from wellscope.operators import analytics
 from wellscope.operators import text as ops
 from wellscope.operators.joins import attach_small
+from wellscope.operators.partitioning import spread
 from wellscope.operators.scaling import standardize
 from wellscope.session import run_path
 from wellscope.sources.tables import POSTS, post_clusters, read_table, write_and_reload
@@ -23,10 +24,15 @@ log = logging.getLogger(__name__)
 HIGH_RATE, MEDIUM_RATE, ACUTE_LENGTH = 0.5, 0.3, 80
 
 
+def raw_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored posts, spread over the cores when the file is a single small block."""
+    return spread(read_table(spark, root, POSTS))
+
+
 def prepared_posts(spark: SparkSession, root: str, truncate: bool = False) -> DataFrame:
     """Prepared posts; truncation (a corpus quantile) only when asked for."""
     lex = load_lexicons(spark, root)
-    return ops.prepare_posts(read_table(spark, root, POSTS), lex, cap="auto" if truncate else None)
+    return ops.prepare_posts(raw_posts(spark, root), lex, cap="auto" if truncate else None)
 
 
 def prepare_posts_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -34,7 +40,7 @@ def prepare_posts_table(spark: SparkSession, root: str, out: str | None = None)
 
     Logs how many rows were dropped as blank or unlabelled and the class counts.
     """
-    raw = read_table(spark, root, POSTS)
+    raw = raw_posts(spark, root)
     counts = raw.agg(F.count(F.lit(1)).alias("rows"),
                      F.count_if(F.col("text").isNull() | ~F.col("text").rlike("(?U)\\S")).alias("blank"),
                      F.count_if(F.col("class").isNull()).alias("unlabelled")).collect()[0]
@@ -50,13 +56,13 @@ def prepare_posts_table(spark: SparkSession, root: str, out: str | None = None)
 
 def clean_post_text(spark: SparkSession, root: str) -> DataFrame:
     """Each post's text after the character, white-space, URL and repeat rules."""
-    return read_table(spark, root, POSTS).select("post_id", tx.clean_text("text").alias("clean_text"))
+    return raw_posts(spark, root).select("post_id", tx.clean_text("text").alias("clean_text"))
 
 
 def segment_chinese_posts(spark: SparkSession, root: str) -> DataFrame:
     """Dictionary segmentation of posts whose cleaned text holds Chinese characters."""
     lex = load_lexicons(spark, root)
-    df = read_table(spark, root, POSTS).select("post_id", tx.clean_text("text").alias("c"))
+    df = raw_posts(spark, root).select("post_id", tx.clean_text("text").alias("c"))
     return df.filter(tx.has_cjk("c")).select("post_id", tx.segment_cjk("c", lex.segment_zh)
                                             .alias("tokens"))
 
@@ -64,7 +70,7 @@ def segment_chinese_posts(spark: SparkSession, root: str) -> DataFrame:
 def tokenize_posts(spark: SparkSession, root: str) -> DataFrame:
     """Normalised tokens of each post's cleaned text."""
     lex = load_lexicons(spark, root)
-    df = ops.add_tokens(read_table(spark, root, POSTS), lex)
+    df = ops.add_tokens(raw_posts(spark, root), lex)
     return df.select("post_id", "tokens", F.col("clean_text").alias("clean_tokens_text"),
                      F.size("tokens").alias("token_count"))
 
@@ -107,8 +113,9 @@ def _terms(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 def _persisted_terms(spark: SparkSession, root: str) -> tuple[int, DataFrame]:
     """Post-term counts, kept for the vocabulary, the document count and the weights."""
-    posts, terms = _terms(spark, root)
-    terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
+    posts = prepared_posts(spark, root).select("post_id", "clean_text") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    terms = ops.post_terms(posts).persist(StorageLevel.MEMORY_AND_DISK)
     return posts.count(), terms
 
 
@@ -121,15 +128,15 @@ def tfidf_vocabulary(spark: SparkSession, root: str, max_features: int = 5000) -
 def tfidf_weights(spark: SparkSession, root: str, max_features: int = 5000) -> DataFrame:
     """L2-normalised TF-IDF weight of every vocabulary term in every post."""
     n_docs, terms = _persisted_terms(spark, root)
-    vocab = F.broadcast(spark.createDataFrame(ops.vocabulary(terms, max_features).collect(),
-                                              ops.vocabulary(terms, max_features).schema))
+    top = ops.vocabulary(terms, max_features)
+    vocab = F.broadcast(spark.createDataFrame(top.collect(), top.schema))
     return ops.tfidf(terms, vocab, n_docs).select("post_id", "term", "weight")
 
 
 def top_terms_positive_posts(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
     """Most frequent raw-text words of posts labelled suicide (the word cloud's table)."""
     lex = load_lexicons(spark, root)
-    raw = ops.drop_blank_posts(read_table(spark, root, POSTS))
+    raw = ops.drop_blank_posts(raw_posts(spark, root))
     pos = raw.filter(tx.label_code("class") == 1)
     words = pos.select(F.explode(tx.cloud_words("text")).alias("word"))
     words = words.filter(~F.array_contains(tx.literal_array(lex.stop_en), F.col("word")))
