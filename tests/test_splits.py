@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import functions as F
 
 from wellscope.operators import sampling as sm
 from wellscope.plans import splits

@@ -14,7 +14,6 @@ from wellscope.operators import analytics
 from wellscope.operators import text as ops
 from wellscope.operators.joins import attach_small
 from wellscope.operators.partitioning import spread
-from wellscope.operators.scaling import standardize
 from wellscope.session import run_path
 from wellscope.sources.tables import POSTS, post_clusters, read_table, write_and_reload
 
