@@ -27,6 +27,7 @@ CASES = [
     ("prepare_survey_table", sql.PREPARED_SURVEY_SQL, ["response_id"]),
     ("survey_cluster_profile", sql.SURVEY_CLUSTER_PROFILE_SQL, ["cluster"]),
     ("period_mean_total", sql.PERIOD_MEAN_TOTAL_SQL, ["period_name"]),
+    ("severity_by_study_week", sql.SEVERITY_BY_STUDY_WEEK_SQL, ["study_week", "depression_severity"]),
     ("user_severity_transitions", sql.USER_SEVERITY_TRANSITIONS_SQL,
      ["user_id", "from_severity", "to_severity"]),
 ]

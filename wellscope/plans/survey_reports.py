@@ -164,6 +164,20 @@ def period_mean_total(spark: SparkSession, root: str) -> DataFrame:
         "period_name", "rows", "mean_total")
 
 
+def severity_by_study_week(spark: SparkSession, root: str) -> DataFrame:
+    """Share of submissions in each severity band per study week (week = floor(day / 7)).
+
+    Rows without a study day are left out. The share is taken within the week
+    over the aggregated (week, band) counts, so no window sees raw rows.
+    """
+    from pyspark.sql import Window
+    df = prepared(spark, root, keep=["phq_day"]).filter(F.col("phq_day").isNotNull())
+    counts = df.groupBy(F.floor(F.col("phq_day") / 7).cast("int").alias("study_week"),
+                        "depression_severity").agg(F.count(F.lit(1)).alias("rows"))
+    week = Window.partitionBy("study_week")
+    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(week))
+
+
 def happiness_total_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Joint counts of happiness rating and total."""
     return analytics.pair_counts(prepared(spark, root, keep=["happiness_score"]),

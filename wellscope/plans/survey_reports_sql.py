@@ -139,3 +139,9 @@ USER_SEVERITY_TRANSITIONS_SQL = PREPARED_SURVEY_CTE + """
 SELECT user_id, from_severity, to_severity, count(*) AS transitions FROM o
 WHERE from_severity IS NOT NULL GROUP BY ALL
 """
+
+SEVERITY_BY_STUDY_WEEK_SQL = PREPARED_SURVEY_CTE + """
+SELECT CAST(floor(phq_day / 7) AS INTEGER) AS study_week, depression_severity, count(*) AS rows,
+       count(*) / sum(count(*)) OVER (PARTITION BY CAST(floor(phq_day / 7) AS INTEGER)) AS share
+FROM p WHERE phq_day IS NOT NULL GROUP BY 1, 2
+"""
