@@ -21,7 +21,7 @@ from wellscope.session import run_path
 from wellscope.sources.tables import read_table, write_and_reload
 
 SHINGLE = 5
-SKETCH_WORDS = 4
+SKETCH_WORDS = 16
 BAND_STARTS = 1.25 ** np.arange(160)  # similar sets lie in one band or two neighbouring ones
 CHUNK_BYTES = 1 << 20
 ID_BUCKETS = 1 << 20
@@ -120,7 +120,7 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def set_summary(shingles: np.ndarray) -> tuple[int, list[int]]:
-    """A hash of the whole set, and the parity of its elements in each of 256 cells.
+    """A hash of the whole set, and the parity of its elements in each of 1024 cells.
 
     Each element in which two sets differ flips one parity, so they differ in at least as many
     elements as parities.
