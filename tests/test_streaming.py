@@ -71,6 +71,7 @@ def test_ingest_restart_equals_uninterrupted_run(spark, small_root):
     a = spark.read.parquet(f"{whole}/t").toPandas().sort_values("response_id").reset_index(drop=True)
     b = spark.read.parquet(f"{resumed}/t").toPandas().sort_values("response_id").reset_index(drop=True)
     assert 0 < first < len(b)
+    a, b = a.drop(columns="batch_id"), b.drop(columns="batch_id")
     assert b.response_id.is_unique
     pd.testing.assert_frame_equal(a[b.columns], b)
 
@@ -104,3 +105,35 @@ def test_stream_scoring_equals_batch_scoring(spark, small_root):
     batch = score(posts, scorer).toPandas().sort_values("post_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(streamed[batch.columns], batch)
     assert set(streamed.risk_level) <= {"high", "medium", "low"}
+
+
+def test_folder_tables_and_late_files(spark, small_root, tmp_path):
+    """Part files in any arrival order give the same rows as the whole table in one file."""
+    from wellscope.plans import stream_jobs
+    df = read_table(spark, small_root, "survey_responses")
+    # the newest arrivals come first, so the last file is months behind
+    df.repartitionByRange(4, F.desc("received_at")).write.parquet(str(tmp_path / "survey_responses.parquet"))
+    for job in (stream_jobs.stream_survey_ingest, stream_jobs.stream_daily_submission_counts):
+        one, many = (job(spark, r).toPandas() for r in (small_root, str(tmp_path)))
+        order = list(one.columns[:1])
+        pd.testing.assert_frame_equal(one.sort_values(order).reset_index(drop=True),
+                                      many.sort_values(order).reset_index(drop=True))
+
+
+def test_interrupted_merge_is_finished_first(spark, small_root, monkeypatch):
+    raw = read_table(spark, small_root, "survey_responses").select(
+        "response_id", "user_id", "event_time", "received_at")
+    half = F.pmod(F.col("response_id"), F.lit(2))
+    target = tempfile.mkdtemp(prefix="wellscope-stopped-")
+
+    def stop(*_):
+        raise RuntimeError("stopped after staging")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(up, "_publish", stop)
+        with pytest.raises(RuntimeError):
+            up.merge(spark, target, raw.filter(half == 0), "a")
+    up.merge(spark, target, raw.filter(half == 1), "b")
+    assert not up.merge(spark, target, raw.filter(half == 0), "a")
+    got = up.current(spark, target).toPandas()
+    assert_frames_match(got, duck(small_root, sql.UPSERT_SURVEY_SQL)[list(got.columns)], ["user_id", "event_time"])

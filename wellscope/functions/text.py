@@ -31,15 +31,14 @@ def clean_text(text) -> Column:
 
     1. keep ASCII letters and digits, white space and CJK characters only;
     2. squeeze white-space runs to one space and strip the ends;
-    3. delete ``http`` then ``www`` with the non-space characters after them;
+    3. delete ``http`` or ``www``, whichever comes first, with the non-space characters after them;
     4. collapse runs of three or more equal characters to one.
     NULL text gives ``''``.
     """
     s = F.coalesce(col(text), F.lit(""))
     s = F.regexp_replace(s, f"(?U)[^A-Za-z0-9\\s{CJK}]", "")
     s = F.trim(F.regexp_replace(s, "(?U)\\s+", " "))
-    s = F.regexp_replace(s, "http\\S+", "")
-    s = F.regexp_replace(s, "www\\S+", "")
+    s = F.regexp_replace(s, "(?:http|www)\\S+", "")
     return F.regexp_replace(s, "(.)\\1{2,}", "$1")
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellscope.streaming.batch_tables import overwrite_partitions, path_exists, read_if_exists
+from wellscope.streaming.batch_tables import complete_folders, overwrite_partitions, read_if_exists
 
 KEY = ["user_id", "event_time"]
 
@@ -33,27 +33,39 @@ def merged_batches(spark: SparkSession, target: str) -> set:
     return set() if log is None else {r[0] for r in log.select("batch_id").distinct().collect()}
 
 
+def _publish(spark: SparkSession, target: str, batch_id: str) -> None:
+    staged = spark.read.parquet(f"{target}/_stage/{batch_id}")
+    overwrite_partitions(staged, f"{target}/table", ["event_date"])
+    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{target}/_log")
+
+
 def merge(spark: SparkSession, target: str, batch: DataFrame, batch_id: str) -> bool:
-    """Merge one identified batch into ``target``; returns False if it was merged before."""
-    if batch_id in merged_batches(spark, target):
+    """Merge one identified batch into ``target``; returns False if it was merged before.
+
+    A merge that stopped after staging is published first: what it staged was computed from the
+    table as it then was, so no other batch may come between.
+    """
+    done = merged_batches(spark, target)
+    if batch_id in done:
         return False
-    stage = f"{target}/_stage/{batch_id}"
-    if not path_exists(spark, f"{stage}/_SUCCESS"):
-        new = _batch_state(batch)
-        dates = [r[0] for r in new.select("event_date").distinct().collect()]
-        old = read_if_exists(spark, f"{target}/table")
-        if old is not None:
-            old = old.filter(F.col("event_date").isin(dates))
-            both = old.select(*KEY, "event_date", "best", "ids", "deliveries").unionByName(
-                new.select(*KEY, "event_date", "best", "ids", "deliveries"))
-        else:
-            both = new
-        combined = both.groupBy(*KEY, "event_date").agg(
-            F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"),
-            F.sum("deliveries").cast("bigint").alias("deliveries"))
-        combined.write.mode("overwrite").parquet(stage)
-    overwrite_partitions(spark.read.parquet(stage), f"{target}/table", ["event_date"])
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(f"{target}/_log")
+    for staged in sorted(set(complete_folders(spark, f"{target}/_stage")) - done):
+        _publish(spark, target, staged)
+        if staged == batch_id:
+            return True
+    new = _batch_state(batch)
+    dates = [r[0] for r in new.select("event_date").distinct().collect()]
+    old = read_if_exists(spark, f"{target}/table")
+    if old is not None:
+        old = old.filter(F.col("event_date").isin(dates))
+        both = old.select(*KEY, "event_date", "best", "ids", "deliveries").unionByName(
+            new.select(*KEY, "event_date", "best", "ids", "deliveries"))
+    else:
+        both = new
+    combined = both.groupBy(*KEY, "event_date").agg(
+        F.max("best").alias("best"), F.array_distinct(F.flatten(F.collect_list("ids"))).alias("ids"),
+        F.sum("deliveries").cast("bigint").alias("deliveries"))
+    combined.write.mode("overwrite").parquet(f"{target}/_stage/{batch_id}")
+    _publish(spark, target, batch_id)
     return True
 
 
