@@ -17,6 +17,7 @@ from wellscope.sources.tables import read_table
 
 ORDER = 4  # characters of context at most
 ALPHABET = 128
+FREQUENT_GRAMS = 100_000
 PAD = "\n"  # stands before a URL's first character
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
@@ -75,17 +76,28 @@ def gram_log_ratios(grams: DataFrame, order: int = ORDER) -> DataFrame:
 
 
 def score_urls(known: DataFrame, order: int = ORDER) -> DataFrame:
-    """``address``, ``verdict`` and ``score``: the mean log ratio of its characters.
+    """``key``, ``allowed`` and ``score``: the mean log ratio of an address's characters.
 
-    ``known`` has distinct, non-empty addresses with the ``verdict`` of a rule, or null.
+    ``known`` has one row per non-empty ``address`` with its ``key`` and ``allowed``, what a rule
+    says, or null. Grams that make up a ``1 / FREQUENT_GRAMS`` share of all or more are so few that
+    they can be broadcast; only the rarer ones are shuffled, so no gram is hot.
     """
-    padded = F.concat(F.lit(PAD * order), F.col("address"))
-    positions = known.select("address", "verdict", F.explode(F.sequence(F.lit(1), F.length("address"))).alias("_at"))
-    grams = positions.select("address", "verdict", F.substring(padded, F.col("_at"), F.lit(order + 1)).alias("gram"))
-    counted = grams.groupBy("gram").agg(*[
-        F.count(F.when(F.col("verdict") == c, 1)).alias(c) for c in ("allow", "block")]).checkpoint()
-    return (grams.join(gram_log_ratios(counted, order), "gram")
-            .groupBy("address", "verdict").agg(F.avg("ratio").alias("score")))
+    # A look-ahead takes no characters, so that the grams overlap.
+    overlapping = F.regexp_extract_all(F.concat(F.lit(PAD * order), F.col("address")),
+                                       F.lit(f"(?s)(?=(.{{{order + 1}}}))"), F.lit(1))
+    grams = known.select("key", "allowed", F.explode(overlapping).alias("gram"))
+    counted = grams.groupBy("gram").agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("allowed"), 1)).alias("allow"),
+        F.count(F.when(~F.col("allowed"), 1)).alias("block")).checkpoint()
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    ratios = gram_log_ratios(counted, order).join(counted.select("gram", "n"), "gram").checkpoint()
+    frequent = F.col("n") * FREQUENT_GRAMS >= total
+    looked_up = grams.join(F.broadcast(ratios.where(frequent).select("gram", "ratio")), "gram", "left")
+    rare = looked_up.where("ratio is null").drop("ratio").join(ratios.where(~frequent).select("gram", "ratio"), "gram")
+    sums = [F.sum("ratio").alias("total"), F.count(F.lit(1)).alias("grams")]
+    parts = [part.groupBy("key", "allowed").agg(*sums) for part in (looked_up.where("ratio is not null"), rare)]
+    return (parts[0].unionByName(parts[1]).groupBy("key", "allowed")
+            .agg((F.sum("total") / F.sum("grams")).alias("score")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, order: int = ORDER) -> DataFrame:
@@ -99,22 +111,25 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, order
     new = ("host", "path", "rule", "verdict", "score")
     fit = fitting_rule(F.col("host"), F.col("path"), rules)
     split = (pages.drop(*new).withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
-             .withColumn("_fit", fit).withColumn("_address", F.concat("host", "path")))
-    known = (split.where("_address != ''").groupBy(F.col("_address").alias("address"))
-             .agg(F.first("_fit.verdict").alias("verdict")))
+             .withColumn("_fit", fit))
+    address = F.concat("host", "path")
+    key = F.unhex(F.md5(address))  # 16 bytes stand for an address of any length
+    known = (split.select(address.alias("address"), (F.col("_fit.verdict") == "allow").alias("allowed"))
+             .where("address != ''").groupBy("address").agg(F.first("allowed").alias("allowed"))
+             .withColumn("key", F.unhex(F.md5("address"))))
     scores = score_urls(known, order).checkpoint()
-    seen = {r["verdict"]: r for r in scores.where("verdict is not null").groupBy("verdict").agg(
+    seen = {r["allowed"]: r for r in scores.where("allowed is not null").groupBy("allowed").agg(
         F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()}
     if len(seen) == 2:
-        a, b = seen["allow"], seen["block"]
+        a, b = seen[True], seen[False]
         spread = a["spread"] + b["spread"]
         between = (a["mean"] * b["spread"] + b["mean"] * a["spread"]) / spread if spread else (a["mean"] + b["mean"]) / 2
         by_model = F.when(F.col("score") < F.lit(between), "block").otherwise("allow")
     else:
         by_model = F.lit("allow")
-    judged = split.join(scores.select(F.col("address").alias("_address"), "score"), "_address", "left")
+    judged = split.withColumn("_key", key).join(scores.select(F.col("key").alias("_key"), "score"), "_key", "left")
     return judged.withColumns({"rule": F.col("_fit.rule"), "verdict": F.coalesce(F.col("_fit.verdict"), by_model)}
-                              ).drop("_fit", "_address")
+                              ).drop("_fit", "_key")
 
 
 def judged_pages(spark: SparkSession, root: str) -> DataFrame:
