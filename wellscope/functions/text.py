@@ -91,6 +91,23 @@ def tokenize(clean, stop_en: list[str], stop_zh: list[str], dictionary: list[str
     return map_synonyms(F.when(has_cjk(clean), zh).otherwise(en), synonyms)
 
 
+def value_counts(values: Column) -> Column:
+    """``array<struct<value, count>>``: how often each element occurs in an array."""
+    def from_sorted(found: Column) -> Column:
+        places = F.filter(F.transform(found, lambda v, i: F.when((i == 0) | (v != F.get(found, i - 1)), i)),
+                          lambda i: i.isNotNull())
+        return let(places, lambda starts: F.transform(starts, lambda start, k: F.struct(
+            F.get(found, start).alias("value"),
+            (F.coalesce(F.get(starts, k + 1), F.size(found)) - start).cast("bigint").alias("count"))))
+
+    return let(F.array_sort(values), from_sorted)
+
+
+def let(value: Column, body) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def substring_count(text, terms: list[str]) -> Column:
     """Sum over terms of non-overlapping, left-to-right occurrences in ``text``.
 

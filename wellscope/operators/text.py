@@ -90,9 +90,11 @@ def prepare_posts(posts: DataFrame, lex: Lexicons, cap: int | None | str = "auto
 
 
 def post_terms(df: DataFrame, col: str = "clean_text", id_col: str = "post_id") -> DataFrame:
-    """``(post_id, term, count)`` for every unigram and bigram occurring in a post."""
-    grams = df.select(id_col, F.explode(tx.with_bigrams(tx.word_terms(col))).alias("term"))
-    return grams.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("count"))
+    """``(post_id, term, count)`` for every unigram and bigram occurring in a post.
+
+    Terms are counted inside the row, so nothing is shuffled.
+    """
+    return df.select(id_col, F.inline(tx.value_counts(tx.with_bigrams(tx.word_terms(col)))).alias("term", "count"))
 
 
 def vocabulary(terms: DataFrame, max_features: int = 5000) -> DataFrame:
