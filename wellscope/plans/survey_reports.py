@@ -37,12 +37,15 @@ def prepared(spark: SparkSession, root: str, scale: bool = False,
 def prepare_survey_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean, impute, validate and score every submission; write the prepared table.
 
-    One aggregate pass over the distinct submissions measures the missing rate,
+    The distinct submissions are stored first, so that they are found only once.
+    One aggregate pass over them measures the missing rate,
     the rows dropped by each rule (logged) and the scaling moments of the kept
     rows together; the prepared table is then written to ``out`` (default:
     under the shared checkpoint folder) and read back.
     """
-    scored = add_scores(clean_and_fill(survey_responses(spark, root)))
+    distinct = survey_responses(spark, root).select("response_id", "user_id", "sex", *ITEMS)
+    stored = write_and_reload(distinct, run_path(spark, "distinct_responses"))
+    scored = add_scores(clean_and_fill(stored))
     kept = F.col("invalid_reason").isNull()
     moments_aggs = []
     for c in SCALED_COLS:
