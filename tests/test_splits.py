@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 
 from wellscope.operators import sampling as sm
 from wellscope.plans import splits
@@ -75,5 +76,15 @@ def test_registered_split_jobs(spark, root):
     m = splits.mean_baseline_predictions(spark, root).toPandas()
     t = splits.train_test_split_survey(spark, root).toPandas()
     assert len(m) == (t.split == "test").sum() and m.predicted.nunique() == 1
-    e = splits.encode_survey_features(spark, root).toPandas()
-    assert not e.isna().any().any()
+    e = splits.encode_survey_features(spark, root).toPandas().set_index("response_id").sort_index()
+    raw = spark.read.parquet(f"{root}/survey_responses.parquet").dropDuplicates(["response_id"]).toPandas()
+    raw = raw.set_index("response_id").loc[e.index]
+    sex = raw.sex.map({"female": 0, "male": 1, "transgender": 2})
+    period = raw.period_name.map({"morning": 0, "midday": 1, "evening": 2})
+    want = {"age": raw.age, "age_squared": raw.age ** 2, "sex_encoded": sex, "happiness_score": raw.happiness_score,
+            "happiness_squared": raw.happiness_score ** 2, "phq_day": raw.phq_day, "day_squared": raw.phq_day ** 2,
+            "period_encoded": period, "age_happiness": raw.age * raw.happiness_score,
+            "sex_happiness": sex * raw.happiness_score}
+    assert list(e.columns) == list(want)
+    for name, values in want.items():
+        assert e[name].tolist() == pytest.approx(values.astype(float).fillna(0).tolist()), name

@@ -16,13 +16,18 @@ from pyspark.sql import DataFrame
 ROWS_PER_PARTITION = 100_000
 
 
-def right_size(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
-               persist: bool = True) -> DataFrame:
-    """Repartition ``df`` to about ``rows_per_partition`` rows per partition and persist it."""
-    n = df.count()
-    want = max(1, math.ceil(n / rows_per_partition))
-    out = df.coalesce(want) if want < df.rdd.getNumPartitions() else df.repartition(want)
-    return out.persist(StorageLevel.MEMORY_AND_DISK) if persist else out
+def right_size(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Repartition ``df`` to about ``rows_per_partition`` rows per partition and persist it.
+
+    ``df`` is kept while it is counted, so that it is computed once.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    want = max(1, math.ceil(kept.count() / rows_per_partition))
+    out = kept.coalesce(want) if want < kept.rdd.getNumPartitions() else kept.repartition(want)
+    out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    kept.unpersist()
+    return out
 
 
 def spread(df: DataFrame) -> DataFrame:
