@@ -224,3 +224,13 @@ def test_archives(spark, tmp_path):
     assert whole == big.encode() and zlib.crc32(whole)
     assert base64.b32encode(hashlib.sha1(whole).digest()).decode() in set(stored["full_digest"])
     assert warc.read_archives(spark, warc.write_archives(pages.limit(0), str(tmp_path / "b"))).count() == 0
+
+
+def test_long_and_repeated_urls_get_one_score(spark):
+    # Made-up addresses; the third has no rule, 100,000 characters and a copy.
+    long = "http://site.org/" + "blog/" * 20_000
+    urls = ["http://blog.com/blog/blog", "http://x.net/fr/zzzz", long, long]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
+    assert len(got) == 4 and got[2].score == got[3].score > 0
+    assert [got[i].verdict for i in range(4)][:2] == ["allow", "block"] and got[2].rule is None
