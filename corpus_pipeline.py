@@ -41,7 +41,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop or repeat documents so that each source has its share of all words."""
+    """Drop or repeat documents so that each source has its share of all words, and deal them by the schedule."""
     return source_mix.mixed_documents(docs)
 
 

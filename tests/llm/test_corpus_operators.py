@@ -80,6 +80,22 @@ def test_mixing(docs, empty):
     assert source_mix.mixed_documents(docs).columns == docs.columns
 
 
+def test_mixed_documents_follow_the_schedule(spark):
+    # Made-up documents, grouped by source, with columns that are named like the mix's own.
+    rows = [(i, prose(i, 20 + i % 30), f"s{i // 200}", f"slot {i}", f"w{i}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, slot string, weight string")
+    got = source_mix.mixed_documents(docs, block_words=64).collect()
+    pieces = source_mix.mix_sources(docs.drop("slot", "weight"), block_words=64).where("words > 0 and start = 0")
+    slots = pieces.select("slot", "doc_id").orderBy("slot").collect()
+    assert sorted(r.doc_id for r in got) == sorted(r.doc_id for r in slots)
+    sources = [r.source for r in got]
+    assert sources == [f"s{r.doc_id // 200}" for r in slots]
+    for start in range(0, len(got) - 100, 100):
+        part = sources[start:start + 100]
+        assert all(abs(part.count(s) / 100 - sources.count(s) / len(got)) < 0.1 for s in set(sources))
+    assert all((r.slot, r.weight) == (f"slot {r.doc_id}", f"w{r.doc_id}") for r in got)
+
+
 def test_packing(docs, empty):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]

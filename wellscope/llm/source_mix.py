@@ -101,15 +101,12 @@ def place_documents(docs: DataFrame, weights: Sequence[float], share: float, mos
     return number_in_order(placed, "source_no", "_cell", ["_order", "size"], "size").drop("_cell", "_order"), targets
 
 
-def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2,
-                block_words: int = BLOCK_WORDS, seed: int = 29) -> DataFrame:
-    """The mix as pieces of documents in schedule order.
+def read_passes(docs: DataFrame, weights: Sequence[float], share: float, most: int,
+                block_words: int, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each document once per pass over its source, and the schedule.
 
-    One row per piece: the columns of :func:`place_documents`, ``slot`` (its place in the
-    schedule), ``start`` and ``words`` (the piece is words ``start .. start + words - 1``).
-    A source is read again from its start once it is used up, ``most`` times at most. A
-    document of which nothing is taken has one row with null ``slot`` and 0 words. A null
-    text is an empty one; documents without a source form a source of their own.
+    Documents gain the columns of :func:`place_documents`, ``_pass``, ``_from`` and ``_to`` (the words of
+    the source's stream that the mix takes from them in this pass) and ``_block_words``.
     """
     placed, targets = place_documents(docs, weights, share, most, seed)
     schedule = slot_schedule(targets, block_words).checkpoint()
@@ -120,6 +117,20 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
              .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
              .withColumn("_from", F.col("_pass") * F.col("source_size") + F.col("before"))
              .withColumn("_to", F.least(F.col("_from") + F.col("size"), taken)))
+    return spans.drop("_blocks"), schedule
+
+
+def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2,
+                block_words: int = BLOCK_WORDS, seed: int = 29) -> DataFrame:
+    """The mix as pieces of documents in schedule order.
+
+    One row per piece: the columns of :func:`place_documents`, ``slot`` (its place in the
+    schedule), ``start`` and ``words`` (the piece is words ``start .. start + words - 1``).
+    A source is read again from its start once it is used up, ``most`` times at most. A
+    document of which nothing is taken has one row with null ``slot`` and 0 words. A null
+    text is an empty one; documents without a source form a source of their own.
+    """
+    spans, schedule = read_passes(docs, weights, share, most, block_words, seed)
     some = (F.col("_to") > F.col("_from"))
     cut = (spans.where(some | (F.col("_pass") == 0))
            .withColumn("block", F.explode(F.when(some, F.sequence(
@@ -130,17 +141,23 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
            .withColumn("words", F.when(F.col("block") >= 0, F.col("_end") - F.col("_start")).otherwise(F.lit(0)))
            .withColumn("start", F.when(F.col("block") >= 0, F.col("_start") - F.col("_from")).otherwise(F.lit(0))))
     return cut.join(schedule, ["source_no", "block"], "left").drop(
-        "_blocks", "_block_words", "_pass", "_from", "_to", "_start", "_end", "block")
+        "_block_words", "_pass", "_from", "_to", "_start", "_end", "block")
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-                    most: int = 2, seed: int = 29) -> DataFrame:
-    """The mix in whole documents: each one repeated as often as the mix begins to read it."""
-    placed, _ = place_documents(docs, weights, share, most, seed)
-    passes = F.explode(F.sequence(F.lit(0), F.lit(most - 1)))
-    return (placed.withColumn("_pass", passes)
-            .where((F.col("size") > 0) & (F.col("_pass") * F.col("source_size") + F.col("before") < F.col("target")))
-            .select(*docs.columns))
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2,
+                    block_words: int = BLOCK_WORDS, seed: int = 29) -> DataFrame:
+    """The mix in whole documents, in the order in which the schedule begins to read them.
+
+    A document is repeated as often as the mix begins to read it. Each partition holds a stretch of the
+    schedule, and so every source close to its weight.
+    """
+    read = ("doc_id", "text", "source")
+    others = [c for c in docs.columns if c not in read]  # kept apart, as some may be named like columns added here
+    spans, schedule = read_passes(docs.select(*read, F.struct(*others).alias("_others")),
+                                  weights, share, most, block_words, seed)
+    return (spans.where("_to > _from").withColumn("block", F.floor(F.col("_from") / F.col("_block_words")))
+            .join(schedule, ["source_no", "block"]).orderBy("slot", "_from")
+            .select(*[F.col(c) if c in read else F.col("_others")[c].alias(c) for c in docs.columns]))
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
