@@ -120,6 +120,15 @@ def test_words_are_encoded_like_whole_texts(text):
     assert np.frombuffer(tokens.encode(text), "<u4").tolist() == tokens.encoding.encode_ordinary(text)
 
 
+@pytest.mark.parametrize("text", ["<|endoftext|>", "a<|endoftext|>b", "a  <|endoftext|> \n b<|endoftext|><|endoftext|>", "<|endoftext"])
+def test_special_token_in_a_text(text):
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    want = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode(text, add_special_tokens=False).ids
+    found = packing.WordTokens(f"{folder}/byte_bpe_50k.tiktoken").encode(text)
+    assert np.frombuffer(found, "<u4").tolist() == want
+
+
 def test_similar_groups(docs, empty):
     out = shingle_join.similar_groups(docs).toPandas()
 

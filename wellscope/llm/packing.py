@@ -26,6 +26,8 @@ from wellscope.sources.tables import read_table
 # The split pattern and end-of-text id belong to the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 0
+# The vocabulary's special token: where a text holds it, it is one id and parts what stands around it.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 # Code points of Unicode's White_Space characters.
 SPACES = "".join(map(chr, [*range(9, 14), 0x20, 0x85, 0xa0, 0x1680, *range(0x2000, 0x200b), 0x2028, 0x2029,
                             0x202f, 0x205f, 0x3000]))
@@ -57,6 +59,8 @@ class WordTokens(dict):
         return found
 
     def encode(self, text: str) -> bytes:
+        if SPECIAL in text:
+            return struct.pack("<I", SPECIAL_ID).join(map(self.encode, text.split(SPECIAL)))
         if len(self) > CACHED_WORDS:
             self.clear()
         if any(pair in text for pair in AFTER_SPACE[:6]) or not text.isascii() and any(
