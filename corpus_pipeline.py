@@ -33,11 +33,16 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows that repeat both id and text are one document.
+    Rows that repeat both id and text are one document. Ids may be null, which counts as larger than
+    all others, or shared by different texts; of equal ids, a hash of the text decides.
     """
-    groups = shingle_join.similar_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = groups.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    text_hash = F.xxhash64("text")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), text_hash.alias("text_hash"))
+    groups = shingle_join.similar_groups(docs.select(key.alias("doc_id"), "text"))
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(
+        F.col("doc_id.id").alias("_id"), F.col("doc_id.text_hash").alias("_text_hash")).distinct()
+    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_text_hash")),
+                     "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

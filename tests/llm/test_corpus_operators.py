@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from wellscope.llm import (language_net, near_vectors, packing, quality_model, sharding, shingle_join, source_mix,
                            target_ratio, url_filter, warc)
 from wellscope.llm.components import connected_components
@@ -96,6 +97,16 @@ def test_mixed_documents_follow_the_schedule(spark):
     assert all((r.slot, r.weight) == (f"slot {r.doc_id}", f"w{r.doc_id}") for r in got)
 
 
+def test_one_document_of_each_group_stays(spark):
+    # Made-up documents: ids that are null, and one that two different texts share.
+    a, b, c = (prose(i, 150) for i in (1, 2, 3))
+    rows = [(5, a), (5, b + " more"), (4, b), (None, c), (None, c + " more"), (None, a + " more"), (None, None), (7, ""), (5, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert len(got) == 5 and {(5, a), (4, b), (None, None), (7, "")} < set(got)
+    assert len({(None, c), (None, c + " more")} & set(got)) == 1
+
+
 def test_packing(docs, empty):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
