@@ -193,6 +193,33 @@ def test_near_vectors(spark):
     assert near_vectors.linked_vectors(none).count() == 0
 
 
+def with_common_part(rng, share: float, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of unit vectors at a cosine of 0.9 that have ``share`` of their squared length in one direction."""
+    a, b = rng.normal(size=(2, count, 63))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    turn = (0.9001 - share) / (1 - share)
+    pair = a, turn * a + np.sqrt(1 - turn ** 2) * b
+    return tuple(np.hstack([np.full((count, 1), share ** 0.5), (1 - share) ** 0.5 * v]) for v in pair)
+
+
+def test_near_vectors_with_a_common_direction(spark):
+    a, b = with_common_part(np.random.default_rng(5), 0.6, 10_000)
+    rows = [(i, v) for i, v in enumerate(np.concatenate([a, b]).tolist())]
+    out = near_vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    assert out.where("n_links > 0").count() >= 0.99 * len(rows)
+
+
+@pytest.mark.parametrize("share", [0.0, 0.5])
+def test_tables_for_many_vectors_find_pairs_at_the_threshold(share):
+    a, b = with_common_part(np.random.default_rng(6), share, 3000)
+    tables, bits = near_vectors.table_plan(1_000_000, near_vectors.shared_bits(a, 0.9))
+    mean, axes = near_vectors.learn_codes(a, tables * bits)
+    same = ((a - mean) @ axes >= 0) == ((b - mean) @ axes >= 0)
+    assert bits == 11 and same.reshape(-1, tables, bits).all(axis=2).any(axis=1).mean() >= 0.99
+
+
 def test_language_net(docs, empty):
     rng = random.Random(4)
     # two made-up languages with letters of their own

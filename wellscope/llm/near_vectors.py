@@ -9,6 +9,7 @@ the cosine of their original values.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,7 @@ RECALL = 0.995  # of pairs at the threshold; closer pairs are found more surely
 BUCKET_ROWS = 512
 BLOCK_ROWS = 2048
 SAMPLE_ROWS = 20_000
+MEASURED_BITS = 512
 
 
 def learn_codes(sample: np.ndarray, bits: int, seed: int = 3, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
@@ -46,15 +48,32 @@ def learn_codes(sample: np.ndarray, bits: int, seed: int = 3, rounds: int = 30)
     return mean, np.concatenate(found, axis=1)[:, :bits]
 
 
-def table_plan(vectors: int, cosine: float, recall: float = RECALL) -> tuple[int, int]:
+def shared_bits(sample: np.ndarray, cosine: float) -> np.ndarray:
+    """For each sampled unit vector, the share of code bits that it has in common with a vector at ``cosine``.
+
+    That vector lies in the direction of another sampled one. Codes are signs around the mean, from where a
+    pair is seen at a wider angle the more the vectors have in common, so the share is measured on codes.
+    """
+    other = np.roll(sample, 1, axis=0)
+    across = other - (other * sample).sum(axis=1, keepdims=True) * sample
+    length = np.linalg.norm(across, axis=1, keepdims=True)
+    near = cosine * sample + math.sqrt(1 - cosine ** 2) * across / np.maximum(length, 1e-9)
+    near = np.where(length > 1e-9, near, sample)
+    mean, axes = learn_codes(sample, MEASURED_BITS)
+    return (((sample - mean) @ axes >= 0) == ((near - mean) @ axes >= 0)).mean(axis=1)
+
+
+def table_plan(vectors: int, shared: np.ndarray, recall: float = RECALL) -> tuple[int, int]:
     """The number of tables and the bits of their keys.
 
-    Keys grow with the number of vectors, so that buckets don't. A bit differs with the chance
-    ``angle / pi``, and there are as many tables as it takes for a pair at the threshold to meet.
+    Keys grow with the number of vectors, so that buckets don't. There are as many tables as it takes for
+    pairs at the threshold, which have the shares ``shared`` of their bits in common, to meet. Where their
+    buckets would hold as many vectors as there are, one table without bits compares all.
     """
     bits = max(0, math.ceil(math.log2(max(1, vectors) / BUCKET_ROWS)))
-    meet = (1 - math.acos(cosine) / math.pi) ** bits
-    return (1 if meet == 1 else math.ceil(math.log(1 - recall) / math.log(1 - meet))), bits
+    apart, most = 1 - shared ** bits, math.ceil(vectors / BUCKET_ROWS)
+    tables = 1 + bisect_left(range(1, most), True, key=lambda n: bool(np.mean(apart ** n) <= 1 - recall))
+    return (tables, bits) if tables < most else (1, 0)
 
 
 def matrix(column: pa.ListArray, dimension: int) -> np.ndarray:
@@ -76,19 +95,25 @@ def local_roots(nodes: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return root
 
 
-def keyed_nodes(nodes: DataFrame, dimension: int, tables: int, bits: int) -> DataFrame:
-    """Add ``keys``, the key of each vector in each table."""
+def keyed_nodes(nodes: DataFrame, dimension: int, vectors: int, cosine: float) -> DataFrame:
+    """Add ``keys``, the key of each of the ``vectors`` nodes in each table."""
+    tables, bits = 1, 0
+    if vectors > BUCKET_ROWS:
+        sample = nodes.orderBy("node").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].combine_chunks()
+        sample = matrix(sample, dimension)
+        tables, bits = table_plan(vectors, shared_bits(sample, cosine))
     if not bits:
         return nodes.withColumn("keys", F.array(F.lit(0)))
-    sample = nodes.orderBy("node").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"].combine_chunks()
-    mean, axes = learn_codes(matrix(sample, dimension), tables * bits)
+    mean, axes = learn_codes(sample, tables * bits)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            code = (matrix(batch["vector"], dimension) - mean) @ axes >= 0
-            keys = code.reshape(-1, tables, bits) @ (1 << np.arange(bits))
+            centred = matrix(batch["vector"], dimension) - mean
+            keys = np.empty((len(centred), tables), np.int32)
+            for table in range(tables):
+                keys[:, table] = (centred @ axes[:, table * bits:(table + 1) * bits] >= 0) @ (1 << np.arange(bits))
             column = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * tables),
-                                              pa.array(keys.ravel().astype(np.int32)))
+                                              pa.array(keys.ravel()))
             yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, "keys"])
 
     return nodes.mapInArrow(add, "node long, copies long, vector array<double>, keys array<int>")
@@ -152,8 +177,7 @@ def linked_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.first("vector").alias("vector"), F.min("vec_id").alias("first_id")),
         run_path(spark, "vector-nodes"))
     count, dimension = nodes.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
-    tables, bits = table_plan(count, cosine)
-    keyed = keyed_nodes(nodes.select("node", "copies", "vector"), dimension or 1, tables, bits)
+    keyed = keyed_nodes(nodes.select("node", "copies", "vector"), dimension or 1, count, cosine)
     found = write_and_reload(links_in_buckets(keyed, dimension or 1, cosine), run_path(spark, "vector-links"))
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
