@@ -297,3 +297,13 @@ def test_long_and_repeated_urls_get_one_score(spark):
     got = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
     assert len(got) == 4 and got[2].score == got[3].score > 0
     assert [got[i].verdict for i in range(4)][:2] == ["allow", "block"] and got[2].rule is None
+
+
+def test_whole_urls_are_scored(spark):
+    # Made-up addresses; those from the third on have no rule.
+    urls = ["http://a.com/p?q=blogblogblog", "http://x.net/fr/p?q=zzzzzzzzzzzz", "http://s.org/p?q=blogblogblog",
+            "http://s.org/p?q=zzzzzzzzzzzz", "s.org/zzzzzzzzzzzz", None, ""]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
+    assert [got[i].verdict for i in range(7)] == ["allow", "block", "allow", "block", "block", "allow", "allow"]
+    assert [got[i].score is None for i in range(7)] == [False] * 5 + [True] * 2

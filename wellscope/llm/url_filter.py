@@ -104,17 +104,16 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, order
     """Add ``host``, ``path``, ``rule``, ``verdict`` (allow or block) and ``score`` to rows with a ``url``.
 
     A rule is a host, ``/`` and the start of a path. The threshold lies between the mean scores
-    of allowed and blocked URLs, each as many of its standard deviations away. Equal addresses
-    count once. URLs without an address (null, or without ``://``) are allowed, as is every URL
-    without a rule where rules allow none or block none. Equal columns of ``pages`` are replaced.
+    of allowed and blocked URLs, each as many of its standard deviations away. Rules see host and
+    path, scores the whole URL. Equal URLs count once. Null and empty ones are allowed, as is every
+    URL without a rule where rules allow none or block none. Equal columns of ``pages`` are replaced.
     """
     new = ("host", "path", "rule", "verdict", "score")
     fit = fitting_rule(F.col("host"), F.col("path"), rules)
     split = (pages.drop(*new).withColumn("host", url_host(F.col("url"))).withColumn("path", url_path(F.col("url")))
              .withColumn("_fit", fit))
-    address = F.concat("host", "path")
-    key = F.unhex(F.md5(address))  # 16 bytes stand for an address of any length
-    known = (split.select(address.alias("address"), (F.col("_fit.verdict") == "allow").alias("allowed"))
+    key = F.unhex(F.md5("url"))  # 16 bytes stand for an address of any length
+    known = (split.select(F.col("url").alias("address"), (F.col("_fit.verdict") == "allow").alias("allowed"))
              .where("address != ''").groupBy("address").agg(F.first("allowed").alias("allowed"))
              .withColumn("key", F.unhex(F.md5("address"))))
     scores = score_urls(known, order).checkpoint()
