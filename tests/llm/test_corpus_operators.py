@@ -257,6 +257,11 @@ def test_text_rules(spark, docs, empty):
     assert not out["kept"].isna().any() and target_ratio.score_documents(empty, trusted).count() == 0
 
 
+def test_all_documents_labelled_as_good_are_trusted(spark):
+    labels = spark.range(100_500).selectExpr("id doc_id", "1 quality")
+    assert target_ratio.trusted_ids(labels.union(labels)).count() == 100_500
+
+
 def test_url_rules(spark):
     urls = ["https://www.Example.com/en/1?x=1", "http://a.example.com/en/2", "http://x.com/z#t", "http://x.net/fr/9",
             "http://notcom/a", "http://b.org", "no address", None, "http://b.org"]

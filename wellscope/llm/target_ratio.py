@@ -15,7 +15,6 @@ from wellscope.sources.tables import read_table
 BUCKETS = 1 << 16
 WINDOW = 8
 THRESHOLD = -0.1
-TRUSTED_DOCUMENTS = 100_000
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
@@ -80,9 +79,9 @@ def bucket_of(gram: str, buckets: int) -> Column:
 def target_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """``bucket``, ``ratio``: the log ratio of each bucket's share in trusted documents and in all.
 
-    ``docs`` has ``doc_id`` and ``_words``; ``trusted`` has distinct ids, few enough to broadcast.
+    ``docs`` has ``doc_id`` and ``_words``; ``trusted`` has distinct ids.
     """
-    marked = docs.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("_trusted"))), "doc_id", "left")
+    marked = docs.join(trusted.select("doc_id", F.lit(1).alias("_trusted")), "doc_id", "left")
     counts = (marked.select("_trusted", F.explode(gram_hashes(F.col("_words"))).alias("_gram"))
               .select("_trusted", bucket_of("_gram", buckets).alias("bucket"))
               .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("t")).checkpoint())
@@ -95,8 +94,8 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
                     buckets: int = BUCKETS) -> DataFrame:
     """Counts, rule results and the score of every document.
 
-    ``docs`` has ``doc_id`` and ``text``; ``trusted`` has the distinct ids of trusted documents,
-    100,000 at most. Each row is judged for itself, repeated and null ids included. Columns:
+    ``docs`` has ``doc_id`` and ``text``; ``trusted`` has the distinct ids of trusted documents.
+    Each row is judged for itself, repeated and null ids included. Columns:
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``score`` (null
     without words), ``base_failed`` (under 20 words, or over 30 % in repeated windows) and ``kept``.
     A null text has no words. An empty ``trusted`` gives scores that say nothing.
@@ -119,10 +118,9 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
         "kept", ~failed & (F.coalesce("score", F.lit(0.0)) >= threshold))
 
 
-def trusted_ids(labels: DataFrame, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
-    """Up to ``most`` documents labelled as good, in hash order."""
-    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """All documents labelled as good."""
+    return labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
 
 
 def rated_documents(spark: SparkSession, root: str) -> DataFrame:
