@@ -157,6 +157,13 @@ def test_similar_groups(docs, empty):
     assert shingle_join.similar_groups(empty).count() == 0
 
 
+def test_copies_are_signed_once_in_a_task(spark):
+    text = prose(8, 60)
+    one, many = (spark.createDataFrame([(i, text) for i in range(n)], "doc_id long, text string").coalesce(1) for n in (1, 30_000))
+    for _ in range(2):  # a later run signs them again
+        assert shingle_join.signed(many).count() == shingle_join.signed(one).count() > 0
+
+
 def test_signatures_meet_at_the_threshold():
     """Random pairs of sets of all sizes at a similarity of just 0.8 share a signature."""
     rng = np.random.default_rng(0)

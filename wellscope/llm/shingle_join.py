@@ -162,10 +162,16 @@ def summarised(docs: DataFrame, id_type: str) -> DataFrame:
 
 
 def signed(docs: DataFrame) -> DataFrame:
-    """``signature`` and ``node`` of all documents with words."""
+    """``signature`` and ``node`` of all documents with words; each task signs equal sets once."""
+    signed_nodes: set[int] = set()  # every task has a copy of its own
+
     def rows(_: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
-        sets = [s for s in sets if len(s)]
-        nodes = np.array([set_summary(s)[0] for s in sets], np.int64)
+        fresh = {}
+        for s in sets:
+            if len(s) and (node := set_summary(s)[0]) not in signed_nodes:
+                signed_nodes.add(node)
+                fresh[node] = s
+        sets, nodes = list(fresh.values()), np.array(list(fresh), np.int64)
         found, owner = signatures(sets) if sets else (np.empty(0, np.uint64), np.empty(0, np.int64))
         return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(nodes[owner])], ["signature", "node"])
 
