@@ -10,7 +10,8 @@ from wellscope.operators import metrics as mt
 from wellscope.operators.explain import importance_by_category as _by_category
 from wellscope.operators.explain import rank_features, top_features
 from wellscope.functions.lexicons import load_lexicons
-from wellscope.sources.tables import FEATURE_WEIGHTS, PREDICTIONS, post_scores, read_table
+from wellscope.operators.sequence import exclusive_running_sum
+from wellscope.sources.tables import FEATURE_WEIGHTS, POST_TIMES, PREDICTIONS, nan_to_null, post_scores, read_table
 
 BASELINE_CLASSIFIER = "random_baseline"
 BASELINE_REGRESSOR = "mean_baseline"
@@ -150,3 +151,30 @@ def importance_by_category(spark: SparkSession, root: str) -> DataFrame:
     lex = load_lexicons(spark, root)
     return _by_category(read_table(spark, root, FEATURE_WEIGHTS), lex)
 
+
+
+def classifier_drift_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Scores and F1 of each classifier by the week in which the scored posts were published."""
+    times = read_table(spark, root, POST_TIMES).filter(F.col("posted_at").isNotNull())
+    rows = post_scores(spark, root).join(times, "post_id").withColumn("week_start", F.date_trunc("week", "posted_at").cast("date"))
+    by = ["model", "week_start"]
+    share = lambda c: F.avg((F.col(c) == 1).cast("double"))
+    shares = rows.groupBy(*by).agg(share("label").alias("label_share"), share("prediction").alias("predicted_share"),
+                                   F.avg(nan_to_null("prob")).alias("mean_prob"))
+    found = mt.with_classification_metrics(mt.classification_counts(rows, by)).join(shares, by)
+    return found.select(*by, F.col("rows").alias("scores"), "label_share", "predicted_share", "mean_prob", "f1")
+
+
+def classifier_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and false-positive rate of each classifier at every probability that it gave."""
+    rows = post_scores(spark, root).filter(F.col("fold").isNull() & nan_to_null("prob").isNotNull())
+    is_class = lambda c: F.count_if(F.col("label") == c)
+    levels = rows.groupBy("model", F.col("prob").alias("threshold"), (-F.col("prob")).alias("_order")).agg(
+        is_class(1).alias("_positive"), is_class(0).alias("_negative"))
+    totals = rows.groupBy("model").agg(is_class(1).alias("_positives"), is_class(0).alias("_negatives"))
+    for c in ("_positive", "_negative"):
+        levels = exclusive_running_sum(levels, "model", "_order", c, f"{c}_above")
+    hits, alarms = (F.col(c) + F.col(f"{c}_above") for c in ("_positive", "_negative"))
+    return levels.join(totals, "model").select(
+        "model", "threshold", (hits + alarms).alias("flagged"), (hits / (hits + alarms)).alias("precision"),
+        F.try_divide(hits, "_positives").alias("recall"), F.try_divide(alarms, "_negatives").alias("false_positive_rate"))

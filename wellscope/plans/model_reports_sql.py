@@ -156,3 +156,26 @@ lab AS (SELECT f.model, f.importance,
 SELECT model, category, round(sum(importance), 6) AS importance FROM lab
 GROUP BY model, category HAVING sum(importance) > 0
 """
+
+
+CLASSIFIER_DRIFT_SQL = f"""
+WITH {_SCORES}
+SELECT model, CAST(date_trunc('week', posted_at) AS DATE) AS week_start, count(*) AS scores,
+       avg(CAST(label = 1 AS INTEGER)) AS label_share, avg(CAST(prediction = 1 AS INTEGER)) AS predicted_share,
+       avg(prob) FILTER (WHERE NOT isnan(prob)) AS mean_prob,
+       coalesce(2 * count(*) FILTER (WHERE label = 1 AND prediction = 1)
+                / nullif(count(*) FILTER (WHERE label = 1) + count(*) FILTER (WHERE prediction = 1), 0), 0) AS f1
+FROM s JOIN post_times USING (post_id) WHERE posted_at IS NOT NULL GROUP BY 1, 2
+"""
+
+# Each threshold is compared with every score of its model.
+THRESHOLD_CURVE_SQL = f"""
+WITH {_SCORES},
+h AS (SELECT model, label, prob FROM s WHERE fold IS NULL AND prob IS NOT NULL AND NOT isnan(prob)),
+t AS (SELECT DISTINCT model, prob AS threshold FROM h)
+SELECT model, threshold, count(*) FILTER (WHERE prob >= threshold) AS flagged,
+       count(*) FILTER (WHERE prob >= threshold AND label = 1) / count(*) FILTER (WHERE prob >= threshold) AS precision,
+       count(*) FILTER (WHERE prob >= threshold AND label = 1) / nullif(count(*) FILTER (WHERE label = 1), 0) AS recall,
+       count(*) FILTER (WHERE prob >= threshold AND label = 0) / nullif(count(*) FILTER (WHERE label = 0), 0) AS false_positive_rate
+FROM t JOIN h USING (model) GROUP BY model, threshold
+"""

@@ -12,6 +12,7 @@ PREDICTIONS = "survey_predictions"
 POSTS = "posts"
 POST_SCORES = "post_scores"
 POST_CLUSTERS = "post_clusters"
+POST_TIMES = "post_times"
 UPLOADS = "upload_files"
 LEXICON = "lexicon_terms"
 FEATURE_WEIGHTS = "feature_weights"
