@@ -8,6 +8,7 @@ import pytest
 
 from tests.test_post_text import py_prepared
 from wellscope.functions.lexicons import load_lexicons
+from wellscope.operators.clustering import cluster_quality
 from wellscope.plans import post_reports as rep
 
 
@@ -47,3 +48,42 @@ def test_cluster_sizes_and_dashboard(spark, joined):
         length = g.text_length.mean() if len(g) else 0.0
         tier = ("high_acute" if length < 80 else "high") if r > 0.5 else "medium" if r > 0.3 else "low"
         assert dash.loc[c, "risk_tier"] == tier
+
+
+def indices(points: np.ndarray, label: np.ndarray) -> tuple[float, float, float]:
+    """The three indices from all distances between rows."""
+    apart = ((points[:, None] - points[None]) ** 2).sum(axis=2)
+    names, widths = np.unique(label), []
+    for i, own in enumerate(label):
+        inner = apart[i, label == own].sum() / max((label == own).sum() - 1, 1)
+        outer = min(apart[i, label == other].mean() for other in names if other != own)
+        widths.append((outer - inner) / max(inner, outer) if (label == own).sum() > 1 and max(inner, outer) > 0 else 0.0)
+    centres = np.array([points[label == c].mean(axis=0) for c in names])
+    sizes = np.array([(label == c).sum() for c in names])
+    inside = sum(((points[label == c] - m) ** 2).sum() for c, m in zip(names, centres))
+    between = (sizes * ((centres - points.mean(axis=0)) ** 2).sum(axis=1)).sum()
+    spread = [np.linalg.norm(points[label == c] - m, axis=1).mean() for c, m in zip(names, centres)]
+    worst = [max((spread[i] + spread[j]) / np.linalg.norm(centres[i] - centres[j]) for j in range(len(names)) if j != i)
+             for i in range(len(names))]
+    return np.mean(widths), between / (len(names) - 1) / (inside / (len(points) - len(names))), np.mean(worst)
+
+
+def test_cluster_quality(spark, joined):
+    folder, df, _ = joined
+    got = rep.post_cluster_quality(spark, folder).first()
+    points = df[["text_length", "suicide_keyword_count", "sentiment_score", "emotion_intensity"]].to_numpy(float)
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    assert (got.rows, got.clusters) == (len(df), df.cluster.nunique())
+    assert [got.silhouette, got.calinski_harabasz, got.davies_bouldin] == pytest.approx(indices(points, df.cluster.to_numpy()), rel=1e-6)
+
+
+def test_cluster_quality_of_few_rows(spark):
+    rows = [(0, 0.0, 1.0), (0, 2.0, 1.0), (1, 5.0, 5.0), (2, 9.0, 1.0), (2, 9.0, 2.0)]
+    frame = spark.createDataFrame(rows, "cluster int, x double, y double")
+    got = cluster_quality(frame, ["x", "y"]).first()
+    data = np.array(rows)
+    assert list(got)[2:] == pytest.approx(indices(data[:, 1:], data[:, 0]))
+    assert tuple(cluster_quality(frame.where("cluster = 0"), ["x", "y"]).first()) == (2, 1, None, None, None)
+    assert tuple(cluster_quality(frame.limit(0), ["x", "y"]).first()) == (0, 0, None, None, None)
+    same = spark.createDataFrame([(0, 1.0), (1, 1.0), (1, 1.0)], "cluster int, x double")
+    assert tuple(cluster_quality(same, ["x"]).first()) == (3, 2, 0.0, None, None)

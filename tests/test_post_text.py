@@ -27,8 +27,8 @@ def py_clean(t):
     t = "".join(c for c in t if (c.isascii() and c.isalnum()) or c in _JAVA_WS
                 or "一" <= c <= "龥")
     t = re.sub(r"\s+", " ", t).strip(" ")
-    t = re.sub(r"http\S+", "", t)
-    t = re.sub(r"www\S+", "", t)
+    t = re.sub(r"http\S*", "", t)
+    t = re.sub(r"www\S*", "", t)
     return re.sub(r"(.)\1{2,}", r"\1", t)
 
 
@@ -211,3 +211,37 @@ def test_approx_length_cap(spark, case):
     # ranks are integers, so a small corpus needs up to one rank of slack beyond 0.5%
     assert len(ranks) and np.min(np.abs(ranks - 0.95 * n)) <= 0.005 * n + 1
     assert got.truncated == int((lengths > got.cap).sum())
+
+
+def test_bare_url_starts_go(spark):
+    # made-up texts
+    rows = spark.createDataFrame([("see www",), ("http",), ("a http b",), ("xwwwx y",)], "text string")
+    assert [r[0] for r in rows.select(tx.clean_text("text")).collect()] == ["see ", "", "a  b", "x y"]
+
+
+def test_keyword_prevalence_by_week(spark, case):
+    folder, _, want = case
+    times = pd.read_parquet(f"{folder}/post_times.parquet").dropna()
+    df = want.merge(times, on="post_id")
+    df["week"] = (df.posted_at.dt.normalize() - pd.to_timedelta(df.posted_at.dt.weekday, unit="D")).dt.date
+    got = rep.keyword_prevalence_by_week(spark, folder).toPandas().set_index("week_start")
+    weeks = df.groupby("week").has_suicide_keywords
+    assert got.posts.to_dict() == weeks.size().to_dict() and got.keyword_posts.to_dict() == weeks.sum().to_dict()
+    assert (got.share == got.keyword_posts / got.posts).all()
+
+
+def test_distinctive_terms_by_class(spark, case):
+    folder, _, want = case
+    got = rep.distinctive_terms_by_class(spark, folder).toPandas()
+    vocabulary = {r.term for r in rep.tfidf_vocabulary(spark, folder).collect()}
+    assert set(got.term) == vocabulary and len(got) == len(vocabulary)
+    seen = {0: Counter(), 1: Counter()}
+    for text, label in zip(want.clean_text, want.class_label):
+        if label in seen:
+            words = regex.findall(r"\b\w\w+\b", text.lower())
+            seen[label].update({*words, *map(" ".join, zip(words, words[1:]))})
+    n = {label: int((want.class_label == label).sum()) for label in seen}
+    for r in got.itertuples():
+        a, b = seen[1][r.term], seen[0][r.term]
+        assert (r.suicide_posts, r.other_posts) == (a, b)
+        assert r.log_odds == pytest.approx(math.log((a + .5) * (n[0] - b + .5) / ((b + .5) * (n[1] - a + .5))), abs=1e-6)

@@ -137,3 +137,10 @@ def test_interrupted_merge_is_finished_first(spark, small_root, monkeypatch):
     assert not up.merge(spark, target, raw.filter(half == 0), "a")
     got = up.current(spark, target).toPandas()
     assert_frames_match(got, duck(small_root, sql.UPSERT_SURVEY_SQL)[list(got.columns)], ["user_id", "event_time"])
+
+
+@pytest.mark.parametrize("name", [c[0] for c in CASES])
+def test_empty_table(spark, small_root, tmp_path, name):
+    read_table(spark, small_root, "survey_responses").limit(0).write.parquet(str(tmp_path / "survey_responses.parquet"))
+    assert getattr(sj, name)(spark, str(tmp_path)).columns == getattr(sj, name)(spark, small_root).columns
+    assert getattr(sj, name)(spark, str(tmp_path)).count() == 0

@@ -38,7 +38,7 @@ def clean_text(text) -> Column:
     s = F.coalesce(col(text), F.lit(""))
     s = F.regexp_replace(s, f"(?U)[^A-Za-z0-9\\s{CJK}]", "")
     s = F.trim(F.regexp_replace(s, "(?U)\\s+", " "))
-    s = F.regexp_replace(s, "(?:http|www)\\S+", "")
+    s = F.regexp_replace(s, "(?:http|www)\\S*", "")
     return F.regexp_replace(s, "(.)\\1{2,}", "$1")
 
 

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellscope.functions import text as tx
-from wellscope.functions.lexicons import load_lexicons
+from wellscope.functions.lexicons import Lexicons, load_lexicons
 from wellscope.operators import analytics
 from wellscope.operators import text as ops
+from wellscope.operators.clustering import cluster_quality
 from wellscope.operators.joins import attach_small
 from wellscope.operators.partitioning import spread
+from wellscope.operators.scaling import standardize
 from wellscope.session import run_path
-from wellscope.sources.tables import POSTS, post_clusters, read_table, write_and_reload
+from wellscope.sources.tables import POST_TIMES, POSTS, post_clusters, read_table, write_and_reload
 
 log = logging.getLogger(__name__)
 
@@ -132,11 +134,9 @@ def tfidf_weights(spark: SparkSession, root: str, max_features: int = 5000) -> D
     return ops.tfidf(terms, vocab, n_docs).select("post_id", "term", "weight")
 
 
-def top_terms_positive_posts(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
-    """Most frequent raw-text words of posts labelled suicide (the word cloud's table)."""
-    lex = load_lexicons(spark, root)
-    raw = ops.drop_blank_posts(raw_posts(spark, root))
-    pos = raw.filter(tx.label_code("class") == 1)
+def frequent_positive_words(posts: DataFrame, lex: Lexicons, n: int = 200) -> DataFrame:
+    """Rank, word and count of the most frequent words of the raw ``posts`` labelled suicide."""
+    pos = ops.drop_blank_posts(posts).filter(tx.label_code("class") == 1)
     words = pos.select(F.explode(tx.cloud_words("text")).alias("word"))
     words = words.filter(~F.array_contains(tx.literal_array(lex.stop_en), F.col("word")))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
@@ -145,11 +145,45 @@ def top_terms_positive_posts(spark: SparkSession, root: str, n: int = 200) -> Da
                       .cast("int").alias("rank"), "word", "count")
 
 
+def top_terms_positive_posts(spark: SparkSession, root: str, n: int = 200) -> DataFrame:
+    """Most frequent raw-text words of posts labelled suicide (the word cloud's table)."""
+    return frequent_positive_words(raw_posts(spark, root), load_lexicons(spark, root), n)
+
+
+def label_on_sentiment(posts: DataFrame) -> DataFrame:
+    """Least-squares line of the label on sentiment over labelled prepared ``posts``."""
+    df = posts.filter(F.col("class_label").isNotNull()).withColumn("class_label", F.col("class_label").cast("double"))
+    return analytics.linear_trend(df, "sentiment_score", "class_label")
+
+
 def sentiment_label_trend(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line of the label on sentiment over labelled prepared posts."""
-    df = prepared_posts(spark, root).filter(F.col("class_label").isNotNull())
-    return analytics.linear_trend(df.withColumn("class_label", F.col("class_label").cast("double")),
-                                  "sentiment_score", "class_label")
+    return label_on_sentiment(prepared_posts(spark, root))
+
+
+def keyword_prevalence_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly share of posts with any risk keyword, by posting time; weeks start on Monday."""
+    times = read_table(spark, root, POST_TIMES).filter(F.col("posted_at").isNotNull())
+    posts = prepared_posts(spark, root).select("post_id", "has_suicide_keywords").join(times, "post_id")
+    weeks = posts.groupBy(F.date_trunc("week", "posted_at").cast("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if("has_suicide_keywords").alias("keyword_posts"))
+    return weeks.withColumn("share", F.col("keyword_posts") / F.col("posts"))
+
+
+def distinctive_terms_by_class(spark: SparkSession, root: str, max_features: int = 5000) -> DataFrame:
+    """How strongly each vocabulary term marks posts labelled suicide: its log odds ratio between the classes.
+
+    Terms and labels of every post are counted in one pass, of which the vocabulary keeps its part.
+    """
+    posts = prepared_posts(spark, root).select("post_id", "clean_text", "class_label").persist(StorageLevel.MEMORY_AND_DISK)
+    classes = posts.agg(F.count_if(F.col("class_label") == 1).alias("n1"), F.count_if(F.col("class_label") == 0).alias("n0")).first()
+    terms = posts.select("class_label", F.inline(tx.value_counts(tx.with_bigrams(tx.word_terms("clean_text")))).alias("term", "count"))
+    counts = terms.groupBy("term").agg(F.sum("count").alias("frequency"), F.count_if(F.col("class_label") == 1).alias("suicide_posts"),
+                                       F.count_if(F.col("class_label") == 0).alias("other_posts"))
+    a, b = F.col("suicide_posts"), F.col("other_posts")
+    odds = ((a + 0.5) * (classes["n0"] - b + 0.5)) / ((b + 0.5) * (classes["n1"] - a + 0.5))
+    return (counts.orderBy(F.desc("frequency"), "term").limit(max_features)
+            .select("term", "suicide_posts", "other_posts", F.round(F.log(odds), 6).alias("log_odds")))
 
 
 def _clustered(spark: SparkSession, root: str) -> DataFrame:
@@ -209,3 +243,10 @@ def assemble_post_features(spark: SparkSession, root: str, max_features: int = 5
     from wellscope.operators.features import assemble_long
     posts = prepared_posts(spark, root)
     return assemble_long(posts, max_features)
+
+
+def post_cluster_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Silhouette, Calinski-Harabasz and Davies-Bouldin index of the stored post clusters."""
+    names = ["text_length", "suicide_keyword_count", "sentiment_score", "emotion_intensity"]
+    posts = _clustered(spark, root).select("cluster", *[F.col(c).cast("double").alias(c) for c in names]).persist(StorageLevel.MEMORY_AND_DISK)
+    return cluster_quality(standardize(posts, names, replace=True), names)

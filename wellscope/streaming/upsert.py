@@ -54,7 +54,7 @@ def merge(spark: SparkSession, target: str, batch: DataFrame, batch_id: str) ->
             return True
     new = _batch_state(batch)
     dates = [r[0] for r in new.select("event_date").distinct().collect()]
-    old = read_if_exists(spark, f"{target}/table")
+    old = read_if_exists(spark, f"{target}/table", new.schema)
     if old is not None:
         old = old.filter(F.col("event_date").isin(dates))
         both = old.select(*KEY, "event_date", "best", "ids", "deliveries").unionByName(
@@ -71,7 +71,8 @@ def merge(spark: SparkSession, target: str, batch: DataFrame, batch_id: str) ->
 
 def current(spark: SparkSession, target: str) -> DataFrame:
     """The current row per key with its version and delivery counts."""
-    t = spark.read.parquet(f"{target}/table")
+    merged = complete_folders(spark, f"{target}/_stage")  # these know their columns even without rows
+    t = spark.read.schema(spark.read.parquet(f"{target}/_stage/{merged[0]}").schema).parquet(f"{target}/table")
     return t.select(*KEY, F.col("best.response_id").alias("response_id"),
                     F.col("best.received_at").alias("received_at"),
                     F.size("ids").cast("bigint").alias("versions"), "deliveries")
