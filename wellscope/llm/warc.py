@@ -13,14 +13,14 @@ import hashlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wellscope.session import run_path
-from wellscope.sources.tables import read_table, write_and_reload
+from wellscope.sources.tables import read_table
 
 CHUNK_BYTES = 1 << 20
+BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 RECORD_END = "\r\n\r\n"
 CHUNKS = ("archive string, record_id string, record_type string, refers_to string, target_uri string, "
           "full_bytes long, full_digest string, chunk_no long, chunk binary, bytes_so_far long, "
@@ -31,27 +31,34 @@ def base32_digest(sha1) -> str:
     return base64.b32encode(sha1.digest()).decode()
 
 
-@F.pandas_udf(T.StringType())
-def payload_digest(payload: pd.Series) -> pd.Series:
-    """Upper-case base32 SHA-1 of each payload."""
-    return payload.map(lambda data: base32_digest(hashlib.sha1(data)))
+def base32_of_hex(digits: Column) -> Column:
+    """A SHA-1 digest in 40 hex digits as upper-case base32: five hex digits make four characters."""
+    parts = [F.conv(F.substring(digits, 1 + 5 * i, 5), 16, 10).cast("int") for i in range(8)]
+    place = lambda part, bits: F.shiftright(part, bits).bitwiseAND(F.lit(31)) + 1
+    return F.concat(*[F.substring(F.lit(BASE32), place(part, bits), F.lit(1)) for part in parts for bits in (15, 10, 5, 0)])
 
 
-def with_revisits(records: DataFrame) -> DataFrame:
-    """Add ``refers_to`` and ``is_revisit``: among records with equal digests the smallest
-    ``record_key`` is the one that the others revisit.
+def with_revisits(pages: DataFrame) -> DataFrame:
+    """Records for ``pages``, with ``is_revisit`` and ``refers_to``: of pages with equal payloads the one with the
+    smallest ``record_key`` holds the payload, and the others revisit it.
 
-    Nulls come last. Of several records with that key, one is kept as the response.
+    Nulls come last. Of several pages with that key, one is the response. Copies are merged before they are
+    shuffled, and revisits move without their payload.
     """
-    same = Window.partitionBy("payload_digest", "record_key").orderBy("target_uri")
-    first = (records.groupBy("payload_digest")
-             .agg(F.min("record_key").alias("_first"))
-             .withColumnRenamed("payload_digest", "_digest"))
-    return (records.withColumn("_copy", F.row_number().over(same))
-            .join(first, F.col("payload_digest") == F.col("_digest"))
-            .withColumn("is_revisit", ~(F.col("record_key").eqNullSafe(F.col("_first")) & (F.col("_copy") == 1)))
-            .withColumn("refers_to", F.when(F.col("is_revisit"), F.col("_first")))
-            .drop("_digest", "_first", "_copy"))
+    digest = F.sha1("payload").alias("_digest")
+    order = F.struct(F.col("record_key").isNull().alias("none"), "record_key", "target_uri")
+    copies = pages.groupBy(digest, "record_key", "target_uri").agg(
+        F.count(F.lit(1)).alias("_n"), F.first(F.octet_length("payload")).alias("payload_bytes"))
+    first = copies.groupBy("_digest").agg(F.min(order).alias("_first"))
+    others = F.col("_n") - order.eqNullSafe(F.col("_first")).cast("int")
+    revisits = copies.join(first, "_digest").where(others > 0).select(
+        "record_key", "target_uri", F.lit(None).cast("binary").alias("payload"), "payload_bytes", "_digest",
+        F.col("_first.record_key").alias("refers_to"), F.explode(F.sequence(F.lit(1), others.cast("int"))).alias("_copy")).drop("_copy")
+    responses = pages.groupBy(digest).agg(F.min(F.struct(order.alias("key"), "payload")).alias("_r")).select(
+        "_r.key.record_key", "_r.key.target_uri", "_r.payload", F.octet_length("_r.payload").alias("payload_bytes"), "_digest",
+        F.lit(None).cast(pages.schema["record_key"].dataType).alias("refers_to"))
+    return (responses.withColumn("is_revisit", F.lit(False)).union(revisits.withColumn("is_revisit", F.lit(True)))
+            .withColumn("payload_digest", base32_of_hex(F.col("_digest"))).drop("_digest"))
 
 
 def record_text(record_date: str) -> Column:
@@ -67,7 +74,7 @@ def record_text(record_date: str) -> Column:
              F.lit(f"WARC-Date: {record_date}"),
              F.concat(F.lit("WARC-Target-URI: "), uri),
              F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("payload_digest")),
-             F.concat(F.lit("WARC-Payload-Length: "), F.octet_length("payload")),
+             F.concat(F.lit("WARC-Payload-Length: "), F.col("payload_bytes")),
              F.when(F.col("is_revisit"), F.concat(F.lit("WARC-Refers-To: "), urn("refers_to"))),
              F.when(F.col("is_revisit"), F.lit(
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
@@ -82,12 +89,8 @@ def write_archives(pages: DataFrame, path: str, record_date: str = "1970-01-01T0
     Payloads are binary; a null payload is an empty one. A null key makes a record id without
     a number, and white space in addresses is escaped. An empty table gives a folder without records.
     """
-    spark = pages.sparkSession
-    payload = F.coalesce("payload", F.lit("").cast("binary"))
-    records = write_and_reload(
-        pages.select("record_key", "target_uri", payload.alias("payload"), payload_digest(payload).alias("payload_digest")),
-        run_path(spark, "warc-records"))
-    (with_revisits(records).select(record_text(record_date))
+    rows = pages.select("record_key", "target_uri", F.coalesce("payload", F.lit("").cast("binary")).alias("payload"))
+    (with_revisits(rows).select(record_text(record_date))
      .write.option("lineSep", RECORD_END).option("compression", "gzip").text(path))
     return path
 
