@@ -319,3 +319,18 @@ def test_whole_urls_are_scored(spark):
     got = {r.page_id: r for r in url_filter.judge_urls(pages).collect()}
     assert [got[i].verdict for i in range(7)] == ["allow", "block", "allow", "block", "block", "allow", "allow"]
     assert [got[i].score is None for i in range(7)] == [False] * 5 + [True] * 2
+
+
+def test_copies_do_not_swell_the_training_rows(spark):
+    # Made-up documents, half of which are copies of ten texts.
+    rows = [(i, prose(i if i % 2 else i % 20, 30), "en" if i % 4 else "xx") for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(6)
+    assert 50 < quality_model.training_rows(docs, 100).count() < 160
+    windows = language_net.training_windows(docs, 100, per_document=1)
+    assert windows["lang"].value_counts()["en"] < 160
+
+
+def test_long_texts_train_whole():
+    text = (prose(3, 400_000) + " ").encode()
+    whole = np.bincount(quality_model.hashed_features(text)[0], minlength=quality_model.BUCKETS) * 30 / (len(text) - 2)
+    assert len(text) > 2 << 20 and quality_model.feature_row(text)[:-2] == pytest.approx(whole, rel=1e-4)

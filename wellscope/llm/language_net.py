@@ -132,15 +132,20 @@ class WindowScorer:
         return total / seen[:, None]
 
 
-def training_windows(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> pd.DataFrame:
-    """``lang`` and ``piece`` for about ``per_language`` documents of each language, chosen by hash, with
-    windows spread over the whole text."""
+def training_windows(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE,
+                     per_document: int = WINDOWS_PER_DOCUMENT) -> pd.DataFrame:
+    """``lang`` and ``piece`` for about ``per_language`` distinct texts of each language, chosen by hash: up to
+    ``per_document`` windows each, spread over the whole text.
+
+    One count for each language reaches the driver; the network has an output for each anyway.
+    """
     known = docs.where("lang is not null and length(text) > 0").select("lang", "text")
-    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("_n"))
+    counts = known.groupBy("lang").agg(F.approx_count_distinct("text", 0.02).alias("n")).collect()
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], per_language / r["n"])]) if counts else F.lit(None).cast("map<string,double>")
     # A hash as a fraction of 1
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    chosen = known.join(counts, "lang").where(drawn * F.col("_n") < per_language)
-    count = F.least(F.lit(WINDOWS_PER_DOCUMENT), F.ceil(F.length("text") / WINDOW)).cast("int")
+    chosen = known.where(drawn < F.try_element_at(share, F.col("lang"))).distinct()
+    count = F.least(F.lit(per_document), F.ceil(F.length("text") / WINDOW)).cast("int")
     return (chosen.withColumn("_count", count)
             .withColumn("_at", F.explode(F.sequence(F.lit(0), F.col("_count") - 1)))
             .select("lang", F.lower(F.substring(

@@ -90,13 +90,18 @@ def hashed_features(text: bytes) -> tuple[np.ndarray, float]:
     return grams, repeated_share(text.split())
 
 
-def train_scorer(texts: list[bytes], posterior: np.ndarray, steps: int = 300) -> np.ndarray:
-    """Logistic regression on mean bucket counts by Adam; the last two weights are for repeated words and the offset."""
-    x = np.zeros((len(texts), BUCKETS + 2), np.float32)
-    for row, text in zip(x, texts):
-        grams, repeated = hashed_features(text)
-        row[:BUCKETS] = 30 * np.bincount(grams, minlength=BUCKETS) / max(1, len(grams))
-        row[BUCKETS:] = 10 * repeated, 1
+def feature_row(text: bytes) -> np.ndarray:
+    """Mean counts of a whole text's buckets, its share of repeated words, and 1; long texts are read in parts."""
+    row, grams = np.zeros(BUCKETS + 2, np.float32), max(1, len(text) - 2)
+    for start in range(0, len(text) - 2, 1 << 20):
+        row[:BUCKETS] += np.bincount(hashed_features(text[start:start + (1 << 20) + 2])[0], minlength=BUCKETS)
+    row[:BUCKETS] *= 30 / grams
+    row[BUCKETS:] = 10 * repeated_share(text.split()), 1
+    return row
+
+
+def train_scorer(x: np.ndarray, posterior: np.ndarray, steps: int = 300) -> np.ndarray:
+    """Logistic regression on rows of features by Adam; the last two weights are for repeated words and the offset."""
     # Bad documents are rarer: both classes weigh the same.
     weight = np.where(posterior >= 0.5, 0.5 / max(1, (posterior >= 0.5).sum()), 0.5 / max(1, (posterior < 0.5).sum()))
     w, first, second = (np.zeros(BUCKETS + 2, np.float32) for _ in range(3))
@@ -120,8 +125,25 @@ def vote_patterns(docs: DataFrame) -> pd.DataFrame:
     return docs.select(pattern.alias("votes")).groupBy("votes").count().orderBy("votes").toPandas()
 
 
+def training_rows(docs: DataFrame, most: int) -> DataFrame:
+    """``votes`` and ``row`` (features) of about ``most`` of the distinct texts, chosen by hash."""
+    texts = docs.where("text is not null").select("text")
+    share = most / max(1, texts.agg(F.approx_count_distinct("text", 0.02)).first()[0])
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+
+    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            data = [text.encode() for text in batch]
+            yield pd.DataFrame({"votes": [list(votes(x)) for x in data], "row": [feature_row(x).tobytes() for x in data]})
+
+    describe.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    kind = T.StructType().add("votes", T.ArrayType(T.IntegerType())).add("row", "binary")
+    chosen = texts.where(drawn < share).distinct()
+    return chosen.select(F.xxhash64("text").alias("_order"), F.pandas_udf(describe, kind)("text").alias("_d")).select("_order", "_d.*")
+
+
 def fit_quality_scorer(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> np.ndarray | None:
-    """Weights of the scorer, from the votes on all ``docs`` and the texts of ``most`` of them, chosen by hash.
+    """Weights of the scorer, from the votes on all ``docs`` and about ``most`` of their distinct texts.
 
     None where no labeller votes.
     """
@@ -132,13 +154,10 @@ def fit_quality_scorer(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> np.nd
     table = np.array([[int(v) for v in x.split(",")] for x in patterns["votes"]])
     posterior, _ = estimate_accuracies(table, patterns["count"].to_numpy(float))
     by_votes = dict(zip(map(tuple, table.tolist()), posterior))
-    share = most / max(1, patterns["count"].sum())
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    # A text of over 20,000 characters trains with its middle part.
-    middle = F.substring(F.col("text"), F.greatest(F.lit(1), (F.length("text") / 2 - 10_000).cast("int")), F.lit(20_000))
-    sample = docs.where(F.col("text").isNotNull() & (drawn < share)).select(middle.alias("text")).orderBy("text").toPandas()
-    texts = [t for t in (x.encode() for x in sample["text"]) if votes(t) in by_votes]
-    return train_scorer(texts, np.array([by_votes[votes(t)] for t in texts])) if texts else None
+    sample = [r for r in training_rows(docs, most).orderBy("_order").collect() if tuple(r["votes"]) in by_votes]
+    if not sample:
+        return None
+    return train_scorer(np.stack([np.frombuffer(r["row"], np.float32) for r in sample]), np.array([by_votes[tuple(r["votes"])] for r in sample]))
 
 
 def quality_score(text: Column, weights: np.ndarray | None) -> Column:
