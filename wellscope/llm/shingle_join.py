@@ -22,6 +22,7 @@ from wellscope.sources.tables import read_table, write_and_reload
 
 SHINGLE = 5
 SKETCH_WORDS = 16
+SHORT_WORDS = 4  # of the sketch that travels with signatures
 BAND_STARTS = 1.25 ** np.arange(160)  # similar sets lie in one band or two neighbouring ones
 CHUNK_BYTES = 1 << 20
 ID_BUCKETS = 1 << 20
@@ -190,13 +191,28 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return by_text(docs, "node long, shingles array<long>", rows)
 
 
-def may_be_similar(a: str, b: str) -> Column:
+def may_be_similar(a: str, b: str, sketch: str = "s", words: int = SKETCH_WORDS) -> Column:
     """False only if sizes or parities rule out a similarity of 0.8."""
-    differ = sum(F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH_WORDS))
+    differ = sum(F.bit_count(F.col(f"{a}.{sketch}{i}").bitwiseXOR(F.col(f"{b}.{sketch}{i}"))) for i in range(words))
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     return (differ * 9 <= n + m) & (n * 5 >= m * 4) & (m * 5 >= n * 4)
 
 
+def folded(i: int) -> Column:
+    """A word of the short sketch: the parities of all cells with equal places in a part of the long one."""
+    word = F.col(f"s{i}")
+    for j in range(i + SHORT_WORDS, SKETCH_WORDS, SHORT_WORDS):
+        word = word.bitwiseXOR(F.col(f"s{j}"))
+    return word.alias(f"f{i}")
+
+
+def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` (``a``, ``b``) of nodes that their long sketches don't rule out."""
+    n, m = nodes.alias("n"), nodes.alias("m")
+    return (pairs.join(n, F.col("a") == F.col("n.node")).join(m, F.col("b") == F.col("m.node"))
+            .where(may_be_similar("n", "m")).select("a", "b"))
+
+
 def similar_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the distinct ``pairs`` (``a``, ``b``) of nodes whose sets share 80 % of their union."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
@@ -239,10 +255,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
               .withColumn("_before", F.lag("node").over(run)).withColumn("leader", F.first("node").over(so_far))
               .where("_before != node").select("signature", "node", "leader"))
     shared = write_and_reload(shared, run_path(spark, "shared-signatures"))
-    n, m = nodes.alias("n"), nodes.alias("m")
-    stars = (shared.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-             .join(n, F.col("b") == F.col("n.node")).join(m, F.col("a") == F.col("m.node"))
-             .where(may_be_similar("n", "m")).groupBy("b").agg(F.min("a").alias("a")))
+    short = nodes.select("node", "n_shingles", *[folded(i) for i in range(SHORT_WORDS)])
+    n, m = short.alias("n"), short.alias("m")
+    near = (shared.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+            .join(n, F.col("b") == F.col("n.node")).join(m, F.col("a") == F.col("m.node"))
+            .where(may_be_similar("n", "m", "f", SHORT_WORDS)).select("a", "b"))
+    stars = likely_pairs(near, nodes).groupBy("b").agg(F.min("a").alias("a"))
     texts = docs.select("doc_id", "text")
     links = write_and_reload(similar_pairs(stars.checkpoint(), nodes, texts), run_path(spark, "shingle-links"))
     groups = connected_components(links)
@@ -250,12 +268,12 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     placed = (members.join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("_l"), F.max("component").alias("_h")).where("_l != _h")
-    open_rows = placed.join(mixed.select("signature"), "signature").join(nodes, "node").checkpoint()
+    open_rows = placed.join(mixed.select("signature"), "signature").join(short, "node").checkpoint()
     x, y = open_rows.alias("x"), open_rows.alias("y")
     rest = (x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component"))
-                   & may_be_similar("x", "y"))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().checkpoint())
-    more = similar_pairs(rest, nodes, texts)
+                   & may_be_similar("x", "y", "f", SHORT_WORDS))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    more = similar_pairs(likely_pairs(rest, nodes).checkpoint(), nodes, texts)
     groups = connected_components(links.union(more))
     placed = nodes.join(groups, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
