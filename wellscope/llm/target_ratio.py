@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wellscope.sources.tables import read_table
 
 BUCKETS = 1 << 16
+ID_BUCKETS = 1 << 20
 WINDOW = 8
 THRESHOLD = -0.1
 SPACES = " \t\n\x0b\x0c\r"
@@ -79,15 +80,22 @@ def bucket_of(gram: str, buckets: int) -> Column:
 def target_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """``bucket``, ``ratio``: the log ratio of each bucket's share in trusted documents and in all.
 
-    ``docs`` has ``doc_id`` and ``_words``; ``trusted`` has distinct ids.
+    ``docs`` has ``doc_id`` and ``_text``; ``trusted`` has distinct ids. Texts only move if their hashed id is
+    among those of trusted documents; hashed ids have ``ID_BUCKETS`` values at most, so they can be broadcast.
+    The ids themselves grow with the corpus and never are.
     """
-    marked = docs.join(trusted.select("doc_id", F.lit(1).alias("_trusted")), "doc_id", "left")
-    counts = (marked.select("_trusted", F.explode(gram_hashes(F.col("_words"))).alias("_gram"))
-              .select("_trusted", bucket_of("_gram", buckets).alias("bucket"))
-              .groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.count("_trusted").alias("t")).checkpoint())
-    total = counts.agg(F.sum("n").alias("n"), F.sum("t").alias("t")).first()
+    id_bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS)).cast("int").alias("_id_bucket")
+    likely = docs.select("*", id_bucket).join(F.broadcast(trusted.select(id_bucket).distinct()), "_id_bucket", "left_semi")
+
+    def counts(texts: DataFrame, name: str) -> DataFrame:
+        grams = texts.select(F.explode(gram_hashes(words_of(F.col("_text")))).alias("_gram"))
+        return grams.groupBy(bucket_of("_gram", buckets).alias("bucket")).agg(F.count(F.lit(1)).alias(name))
+
+    found = (counts(docs, "n").join(counts(likely.join(trusted.hint("merge"), "doc_id", "left_semi"), "t"), "bucket", "left")
+             .fillna(0, ["t"]).checkpoint())
+    total = found.agg(F.sum("n").alias("n"), F.sum("t").alias("t")).first()
     share = lambda c: (F.col(c) + F.lit(0.5)) / F.lit((total[c] or 0) + 0.5 * buckets)
-    return counts.select("bucket", (F.log(share("t")) - F.log(share("n"))).alias("ratio"))
+    return found.select("bucket", (F.log(share("t")) - F.log(share("n"))).alias("ratio"))
 
 
 def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD,
@@ -102,7 +110,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
     """
     text = F.coalesce("text", F.lit(""))
     split = docs.select("doc_id", text.alias("_text")).withColumn("_words", words_of(F.col("_text")))
-    ratios = target_log_ratios(split.select("doc_id", "_words"), trusted, buckets)
+    ratios = target_log_ratios(split.select("doc_id", "_text"), trusted, buckets)
     as_long = {"n_words": F.size("_words"), "word_chars": F.length(F.array_join("_words", "")),
                "n_symbols": F.length(F.regexp_replace("_text", f"[^{SYMBOLS}]+", "")), "n_dup_lines": repeated_lines(F.col("_text")),
                "n_repeat_words": repeated_words(F.col("_words"))}
