@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wellscope.operators.neighbors import exact_knn
 from wellscope.operators.sampling import smote
@@ -35,6 +36,23 @@ def test_exact_knn_matches_brute_force(spark, block):
         assert all(d[i, j] <= kth + 1e-12 for j in ids)
 
 
+def test_sparse_values_count_towards_distances(spark):
+    # made-up term weights beside two plain features; one row in ten has none
+    rng = np.random.default_rng(3)
+    x, terms = rng.normal(size=(400, 2)).round(1), np.where(rng.random((400, 30)) < 0.15, rng.random((400, 30)), 0.0)
+    terms[::10], x[:30], terms[:30] = 0, x[0], terms[0]
+    held = [{int(i): float(row[i]) for i in np.flatnonzero(row)} for row in terms]
+    rows = [(i, *map(float, a), m or None) for i, (a, m) in enumerate(zip(x, held))]
+    df = spark.createDataFrame(rows, "id long, a double, b double, terms map<int,double>")
+    got = exact_knn(df, "id", ["a", "b"], 5, rows_per_block=20, sparse="terms", wanted=F.col("id") % 3 == 0).collect()
+    assert sorted(r.id for r in got) == list(range(0, 400, 3))
+    whole = np.hstack([x, terms])
+    for r in got:
+        d = np.sqrt(((whole - whole[r.id]) ** 2).sum(1))
+        d[r.id] = np.inf
+        assert np.allclose(r.distances, np.sort(d)[:5]) and np.allclose(d[r.neighbours], r.distances)
+
+
 def test_smote_balances_with_points_on_segments(spark):
     df, x = _points(spark, n=200)
     labelled = df.withColumn("label", (df.id % 4 == 0).cast("int"))

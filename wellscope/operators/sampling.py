@@ -144,39 +144,46 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
 
 
 def smote(df: DataFrame, id_col: str, label: str, feats: list[str], k: int = 5, seed: int = 42,
-          rows_per_block: int = 2000) -> DataFrame:
+          rows_per_block: int = 2000, sparse: str | None = None) -> DataFrame:
     """Originals plus ``|n0 - n1|`` synthetic rows of the smaller class.
 
     Draw ``i`` picks a seed row of the smaller class (``xxhash64(seed, i) mod
     n_minority`` on the exact hash rank), one of its ``k`` exact nearest
     neighbours in that class and ``u`` in [0, 1], and emits ``x + u (y - x)``
-    under the seed row's id. Neighbours come from ``neighbors.exact_knn``.
+    under the seed row's id. Neighbours come from ``neighbors.exact_knn``, for
+    drawn rows only. ``sparse`` names a map from positions to further features,
+    where missing ones are 0.
     """
     from wellscope.operators.neighbors import exact_knn
     spark = df.sparkSession
-    base = df.select(id_col, label, *[F.col(c).cast("double") for c in feats])
+    more = [] if sparse is None else [sparse]
+    base = df.select(id_col, label, *[F.col(c).cast("double") for c in feats], *more)
     counts = {r[label]: r["n"] for r in base.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    originals = base.withColumn("synthetic", F.lit(False))
+    originals = base.select(id_col, F.lit(False).alias("synthetic"), label, *feats, *more)
     if len(counts) < 2 or counts.get(0, 0) == counts.get(1, 0):
-        return originals.select(id_col, "synthetic", label, *feats)
+        return originals
     minority = min(counts, key=lambda c: (counts[c], c))
     n_min, n_syn = counts[minority], abs(counts.get(0, 0) - counts.get(1, 0))
     kk = min(k, n_min - 1)
     rows = base.filter(F.col(label) == minority)
     if kk < 1:
-        return originals.select(id_col, "synthetic", label, *feats)
-    knn = exact_knn(rows, id_col, feats, kk, rows_per_block)
-    ranked, _ = hash_rank(rows, id_col, seed)
-    seeds = ranked.join(knn, id_col).select("_rank", id_col, "neighbours",
-                                           *[F.col(c).alias(f"_x_{c}") for c in feats])
+        return originals
     draws = spark.range(n_syn).select(
         F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(n_min)).alias("_rank"),
         F.pmod(F.xxhash64(F.lit(seed + 1), "id"), F.lit(kk)).alias("_pick"),
         (F.pmod(F.xxhash64(F.lit(seed + 2), "id"), F.lit(1 << 30)) / F.lit(float((1 << 30) - 1))).alias("_u"))
+    ranked, _ = hash_rank(rows, id_col, seed)
+    drawn = ranked.join(draws.select("_rank", F.lit(True).alias("_drawn")).distinct(), "_rank", "left")
+    knn = exact_knn(drawn, id_col, feats, kk, rows_per_block, sparse, F.col("_drawn"))
+    seeds = ranked.join(knn, id_col).select("_rank", id_col, "neighbours",
+                                           *[F.col(c).alias(f"_x_{c}") for c in feats + more])
     picked = draws.join(seeds, "_rank").withColumn(
         "_nid", F.element_at("neighbours", (F.col("_pick") + 1).cast("int")))
-    ys = rows.select(F.col(id_col).alias("_nid"), *[F.col(c).alias(f"_y_{c}") for c in feats])
+    ys = rows.select(F.col(id_col).alias("_nid"), *[F.col(c).alias(f"_y_{c}") for c in feats + more])
+    between = lambda x, y: x + F.col("_u") * (y - x)
+    mixed = [F.map_zip_with(f"_x_{c}", f"_y_{c}", lambda _, x, y: between(F.coalesce(x, F.lit(0.0)), F.coalesce(y, F.lit(0.0)))).alias(c)
+             for c in more]
     synth = picked.join(ys, "_nid").select(
         id_col, F.lit(True).alias("synthetic"), F.lit(minority).cast(df.schema[label].dataType).alias(label),
-        *[(F.col(f"_x_{c}") + F.col("_u") * (F.col(f"_y_{c}") - F.col(f"_x_{c}"))).alias(c) for c in feats])
-    return originals.select(id_col, "synthetic", label, *feats).unionByName(synth)
+        *[between(F.col(f"_x_{c}"), F.col(f"_y_{c}")).alias(c) for c in feats], *mixed)
+    return originals.unionByName(synth)
