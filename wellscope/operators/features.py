@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from wellscope.functions import text as tx
 from wellscope.operators import text as ops
+from wellscope.operators.sampling import smote
 from wellscope.operators.scaling import moments, standardize
+from wellscope.operators.vectors import joined_vector
 
 SEX_CODES = {"female": 0, "male": 1, "transgender": 2}
 PERIOD_CODES = {"morning": 0, "midday": 1, "evening": 2}
@@ -93,6 +95,21 @@ def post_vectors(df: DataFrame, layout: dict) -> DataFrame:
     return asm.transform(v).drop("_terms", "_tf", "_tfidf_raw")
 
 
+def balanced_posts(rows: DataFrame, layout: dict, k: int = 5, seed: int = 42) -> DataFrame:
+    """``label`` and ``features`` of ``rows``, with synthetic rows of the smaller class until both are equal.
+
+    ``rows`` come from :func:`post_vectors`. Neighbours are the nearest by all features. ``row_key`` tells
+    rows apart, as synthetic ones share the ``post_id`` of the post that they start from.
+    """
+    scaled = [f"{c}_scaled" for c in stat_feature_names()]
+    weights = F.unwrap_udt("tfidf")
+    parts = rows.select("post_id", "label", *[F.coalesce(F.nanvl(c, F.lit(0.0)), F.lit(0.0)).alias(c) for c in scaled],
+                        F.map_from_arrays(weights["indices"], weights["values"]).alias("weights"))
+    mixed = smote(parts, "post_id", "label", scaled, k, seed, sparse="weights")
+    out = mixed.select("post_id", "synthetic", "label", joined_vector(scaled, "weights", len(feature_names(layout))).alias("features"))
+    return out.withColumn("row_key", F.xxhash64("post_id", "synthetic", "features"))
+
+
 def feature_names(layout: dict) -> list[str]:
     return stat_feature_names() + [f"tfidf_{t}" for t in layout["terms"]]
 

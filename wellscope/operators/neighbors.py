@@ -33,6 +33,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wellscope.session import ensure_checkpoint_dir
+
 CAND = T.StructType([T.StructField("qid", T.LongType()), T.StructField("cid", T.LongType()),
                      T.StructField("d", T.DoubleType())])
 BOXES_PER_RUN = 64
@@ -149,6 +151,7 @@ def exact_knn(df: DataFrame, id_col: str, feats: list[str], k: int, rows_per_blo
     further values of each row (NULL: none). ``wanted`` says which rows to find
     the neighbours of, all by default.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     held = [] if sparse is None else [F.coalesce(f(sparse), F.array()).alias(c) for f, c in zip((F.map_keys, F.map_values), SPARSE)]
     data = df.select(id_col, *[F.col(c).cast("double") for c in feats], *held,
                      F.coalesce(F.lit(True) if wanted is None else wanted, F.lit(False)).alias("_wanted")).dropna(subset=[id_col, *feats])
@@ -182,5 +185,7 @@ def exact_knn(df: DataFrame, id_col: str, feats: list[str], k: int, rows_per_blo
     best = cands.groupBy("qid").agg(
         F.slice(F.sort_array(F.collect_list(F.struct("d", "cid"))), 1, k).alias("_c"))
     out = best.select(F.col("qid").alias(id_col), F.col("_c.cid").alias("neighbours"),
-                      F.col("_c.d").alias("distances"))
+                      F.col("_c.d").alias("distances")).checkpoint()
+    parted.unpersist()
+    local.unpersist()
     return out
