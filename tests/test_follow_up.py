@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from tests.conftest import assert_frames_match, duck
-from wellscope.plans import follow_up, follow_up_sql, model_reports, model_reports_sql
+from wellscope.plans import follow_up, follow_up_sql, model_reports, model_reports_sql, survey_statistics, survey_statistics_sql
 
 CASES = [
     (follow_up.build_respondent_table, follow_up_sql.RESPONDENT_TABLE_SQL, ["user_id"]),
     (follow_up.study_retention_by_week, follow_up_sql.STUDY_RETENTION_SQL, ["cohort_week", "week_no"]),
     (follow_up.symptom_combinations, follow_up_sql.SYMPTOM_COMBINATIONS_SQL, ["symptoms"]),
     (model_reports.classifier_drift_by_week, model_reports_sql.CLASSIFIER_DRIFT_SQL, ["model", "week_start"]),
+    (model_reports.find_label_errors, model_reports_sql.LABEL_ERRORS_SQL, ["post_id", "label"]),
+    (survey_statistics.questionnaire_reliability, survey_statistics_sql.RELIABILITY_SQL, ["item"]),
+    (survey_statistics.remission_curve, survey_statistics_sql.REMISSION_CURVE_SQL, ["day"]),
     (model_reports.classifier_threshold_curve, model_reports_sql.THRESHOLD_CURVE_SQL, ["model", "threshold"]),
 ]
 
@@ -24,6 +28,20 @@ def test_matches_reference_sql(spark, request, folder, report, query, key):
     assert_frames_match(got, want[list(got.columns)], key, tol=1e-7)
 
 
+@pytest.mark.parametrize("folder", ["root", "odd_root"])
+def test_risk_factors(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = survey_statistics.severity_risk_factors(spark, path).toPandas().set_index("term")
+    rows = duck(path, survey_statistics_sql.RISK_FACTOR_ROWS_SQL).astype(float)
+    x = rows[list(got.index)].to_numpy()
+    want, *_ = np.linalg.lstsq(x, rows.total.to_numpy())
+    inverse = np.linalg.inv(x.T @ x)
+    sums = (x * (rows.total.to_numpy() - x @ want)[:, None])
+    by_user = np.array([sums[group].sum(0) for group in rows.groupby("user_id").indices.values()])
+    assert len(got) >= 5 and got.estimate.to_numpy() == pytest.approx(want, rel=1e-6)
+    assert got.std_error.to_numpy() == pytest.approx(np.sqrt(np.diag(inverse @ by_user.T @ by_user @ inverse)), rel=1e-6)
+
+
 @pytest.mark.parametrize("folder", ["root", "odd_root"])
 def test_forecast(spark, request, folder, tmp_path):
     path = request.getfixturevalue(folder)

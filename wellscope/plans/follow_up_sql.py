@@ -2,13 +2,13 @@
 
 from wellscope.plans.survey_reports_sql import PREPARED_SURVEY_CTE
 
-_CURRENT = PREPARED_SURVEY_CTE + """
+CURRENT_SUBMISSIONS_CTE = PREPARED_SURVEY_CTE + """
 , v AS (SELECT response_id FROM survey_responses
         QUALIFY row_number() OVER (PARTITION BY user_id, event_time ORDER BY received_at DESC, response_id DESC) = 1),
 c AS (SELECT * FROM p WHERE response_id IN (SELECT response_id FROM v))
 """
 
-RESPONDENT_TABLE_SQL = _CURRENT + """
+RESPONDENT_TABLE_SQL = CURRENT_SUBMISSIONS_CTE + """
 SELECT user_id, count(*) AS submissions, min(event_time) AS first_time, max(event_time) AS last_time,
        arg_min(phq9_total, event_time) AS first_total, arg_max(phq9_total, event_time) AS last_total,
        avg(phq9_total) AS mean_total, max(phq9_total) AS highest_total,
@@ -37,7 +37,7 @@ FROM s GROUP BY symptoms, symptom_count
 """
 
 # The rows that are forecast, with the total before each; the forecast itself is tested by its error.
-FORECAST_ROWS_SQL = _CURRENT + """
+FORECAST_ROWS_SQL = CURRENT_SUBMISSIONS_CTE + """
 SELECT response_id, user_id, phq9_total AS actual, lag(phq9_total) OVER u AS last_total FROM c
 WINDOW u AS (PARTITION BY user_id ORDER BY event_time)
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY event_time DESC) = 1 AND last_total IS NOT NULL

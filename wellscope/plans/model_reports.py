@@ -10,8 +10,10 @@ from wellscope.operators import metrics as mt
 from wellscope.operators.explain import importance_by_category as _by_category
 from wellscope.operators.explain import rank_features, top_features
 from wellscope.functions.lexicons import load_lexicons
+from wellscope.operators.joins import attach_small
 from wellscope.operators.sequence import exclusive_running_sum
-from wellscope.sources.tables import FEATURE_WEIGHTS, POST_TIMES, PREDICTIONS, nan_to_null, post_scores, read_table
+from wellscope.sources.tables import (FEATURE_WEIGHTS, POST_TIMES, POSTS, PREDICTIONS, distinct_by_key, nan_to_null, post_scores,
+                                      read_table)
 
 BASELINE_CLASSIFIER = "random_baseline"
 BASELINE_REGRESSOR = "mean_baseline"
@@ -178,3 +180,23 @@ def classifier_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
     return levels.join(totals, "model").select(
         "model", "threshold", (hits + alarms).alias("flagged"), (hits / (hits + alarms)).alias("precision"),
         F.try_divide(hits, "_positives").alias("recall"), F.try_divide(alarms, "_negatives").alias("false_positive_rate"))
+
+
+def find_label_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Posts whose label is doubted by classifiers that were fitted without them, for people to check.
+
+    A classifier doubts a label when it finds the other class likelier, and at least as likely as it finds
+    that class, on average, for the posts that are labelled with it.
+    """
+    scores = post_scores(spark, root).where("fold is not null and label in (0, 1) and prob is not null and not isnan(prob)")
+    other = F.when(F.col("label") == 1, 1 - F.col("prob")).otherwise(F.col("prob"))
+    rows = scores.select("model", "post_id", F.col("label").cast("int").alias("label"), "prob", other.alias("contrary"))
+    # The bar for a label's rows is the mean certainty of the model about the posts of the other class.
+    bars = rows.groupBy("model", (1 - F.col("label")).alias("label")).agg(F.avg(1 - F.col("contrary")).alias("bar"))
+    rounded = F.round("contrary", 6)
+    doubted = F.coalesce((rounded > F.round(1 - F.col("contrary"), 6)) & (rounded >= F.round("bar", 6)), F.lit(False))
+    found = (attach_small(rows, bars, ["model", "label"]).groupBy("post_id", "label")
+             .agg(F.count(F.lit(1)).alias("scores"), F.count_if(doubted).alias("doubts"), F.avg("contrary").alias("contrary_prob"))
+             .where("doubts > 0"))
+    texts = distinct_by_key(read_table(spark, root, POSTS).select("post_id", "text"), "post_id")
+    return found.join(texts, "post_id", "left").select("post_id", "label", "scores", "doubts", "contrary_prob", "text")

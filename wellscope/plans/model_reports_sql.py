@@ -179,3 +179,15 @@ SELECT model, threshold, count(*) FILTER (WHERE prob >= threshold) AS flagged,
        count(*) FILTER (WHERE prob >= threshold AND label = 0) / nullif(count(*) FILTER (WHERE label = 0), 0) AS false_positive_rate
 FROM t JOIN h USING (model) GROUP BY model, threshold
 """
+
+LABEL_ERRORS_SQL = """
+WITH s AS (SELECT DISTINCT ON (score_id) * FROM post_scores),
+r AS (SELECT model, post_id, CAST(label AS INTEGER) AS label, CASE WHEN label = 1 THEN 1 - prob ELSE prob END AS contrary
+      FROM s WHERE fold IS NOT NULL AND label IN (0, 1) AND NOT isnan(prob)),
+b AS (SELECT model, label, avg(1 - contrary) AS bar FROM r GROUP BY ALL),
+d AS (SELECT r.*, coalesce(round(contrary, 6) > round(1 - contrary, 6) AND round(contrary, 6) >= round(bar, 6), false) AS doubted
+      FROM r LEFT JOIN b ON r.model = b.model AND r.label = 1 - b.label),
+f AS (SELECT post_id, label, count(*) AS scores, count_if(doubted) AS doubts, avg(contrary) AS contrary_prob
+      FROM d GROUP BY ALL HAVING count_if(doubted) > 0)
+SELECT f.*, text FROM f LEFT JOIN (SELECT DISTINCT ON (post_id) post_id, text FROM posts) USING (post_id)
+"""

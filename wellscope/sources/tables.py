@@ -90,14 +90,15 @@ CSV_RENAMES = {"happiness.score": "happiness_score", "time": "event_time",
 
 
 def read_csv(spark: SparkSession, path: str, schema=None, limit: int | None = None,
-             encoding: str = "UTF-8", multiline: bool = True) -> DataFrame:
+             encoding: str = "UTF-8", multiline: bool = True, options: dict | None = None) -> DataFrame:
     """Header CSV scan with quoted multi-line fields; dotted column names are renamed.
 
     Without ``schema`` the column types are inferred (an extra pass over the
-    files). A ``limit`` keeps the first rows only, for previews.
+    files). A ``limit`` keeps the first rows only, for previews. ``options`` are
+    further ones of Spark's CSV reader.
     """
     reader = (spark.read.option("header", True).option("escape", '"')
-              .option("multiLine", multiline).option("encoding", encoding))
+              .option("multiLine", multiline).option("encoding", encoding).options(**(options or {})))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     df = reader.csv(path)
     df = df.toDF(*[CSV_RENAMES.get(c, c.replace(".", "_")) for c in df.columns])
