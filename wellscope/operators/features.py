@@ -8,9 +8,10 @@ vectors built by Spark ML stages.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, VectorAssembler
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wellscope.functions import text as tx
@@ -73,7 +74,7 @@ def tfidf_stages(vocab_terms: list[str], doc_freqs: list[int], n_docs: int):
 def fit_post_layout(posts: DataFrame, labelled: DataFrame, max_features: int = 5000) -> dict:
     """Measure what the layout needs: vocabulary and document frequencies over ``posts``
     (all kept posts), and standardisation moments over ``labelled``."""
-    terms = ops.post_terms(posts.select("post_id", "clean_text"))
+    terms = ops.post_terms(ops.with_terms(posts))
     vocab = ops.vocabulary(terms, max_features).orderBy("rank").collect()
     return {
         "terms": [r.term for r in vocab],
@@ -114,20 +115,36 @@ def feature_names(layout: dict) -> list[str]:
     return stat_feature_names() + [f"tfidf_{t}" for t in layout["terms"]]
 
 
+def tfidf_weights(posts: DataFrame, vocab: list[Row], n_docs: int) -> DataFrame:
+    """``post_id``, ``term``, ``rank`` and ``weight`` of every vocabulary term in every post with ``terms``.
+
+    Each post is weighed and normalised within its row, so nothing is shuffled. The vocabulary's size is a
+    parameter, whatever the number of posts.
+    """
+    spark = posts.sparkSession
+    if not vocab:
+        return spark.createDataFrame([], "post_id long, term string, rank int, weight double")
+    rows = posts.select("post_id", F.col("terms").alias("_terms"))
+    for stage in tfidf_stages([r.term for r in vocab], [r.document_frequency for r in vocab], n_docs):
+        rows = stage.transform(rows)
+    vector = F.unwrap_udt("tfidf")
+    held = rows.select("post_id", F.inline(F.arrays_zip(vector["indices"], vector["values"])).alias("place", "weight"))
+    names = spark.createDataFrame([(i, r.term, r["rank"]) for i, r in enumerate(vocab)], "place int, term string, rank int")
+    return held.join(F.broadcast(names), "place").select("post_id", "term", "rank", "weight")
+
+
 def assemble_long(posts: DataFrame, max_features: int = 5000) -> DataFrame:
     """Long form of the layout for labelled posts: one row per non-zero position."""
-    labelled = posts.filter(F.col("class_label").isNotNull())
-    terms = ops.post_terms(posts.select("post_id", "clean_text"))
-    vocab = ops.vocabulary(terms, max_features)
-    n_docs = posts.count()
     stats = stat_feature_names()
+    posts = ops.with_terms(posts).select("post_id", "class_label", *stats, "terms").persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = posts.filter(F.col("class_label").isNotNull())
+    vocab = ops.vocabulary(ops.post_terms(posts), max_features).collect()
     scaled = standardize(labelled, stats)
     stat_rows = scaled.select("post_id", F.explode(F.array(*[
         F.struct(F.lit(i).alias("position"), F.lit(c).alias("feature"),
                  F.col(f"{c}_scaled").alias("value"))
         for i, c in enumerate(stats)])).alias("s")).select("post_id", "s.*")
-    lab_terms = terms.join(labelled.select("post_id"), "post_id", "left_semi")
-    weights = ops.tfidf(lab_terms, vocab, n_docs)
+    weights = tfidf_weights(labelled, vocab, posts.count())
     tfidf_rows = weights.select("post_id", (F.col("rank") + len(stats) - 1).cast("int").alias("position"),
                                 F.concat(F.lit("tfidf_"), F.col("term")).alias("feature"),
                                 F.col("weight").alias("value"))

@@ -89,12 +89,17 @@ def prepare_posts(posts: DataFrame, lex: Lexicons, cap: int | None | str = "auto
     return df.select(*PREPARED_POST_COLUMNS)
 
 
-def post_terms(df: DataFrame, col: str = "clean_text", id_col: str = "post_id") -> DataFrame:
-    """``(post_id, term, count)`` for every unigram and bigram occurring in a post.
+def with_terms(df: DataFrame, col: str = "clean_text") -> DataFrame:
+    """Add ``terms``, every unigram and bigram of a post in order."""
+    return df.withColumn("terms", tx.with_bigrams(tx.word_terms(col)))
+
+
+def post_terms(df: DataFrame, id_col: str = "post_id") -> DataFrame:
+    """``(post_id, term, count)`` for every one of a post's ``terms``.
 
     Terms are counted inside the row, so nothing is shuffled.
     """
-    return df.select(id_col, F.inline(tx.value_counts(tx.with_bigrams(tx.word_terms(col)))).alias("term", "count"))
+    return df.select(id_col, F.inline(tx.value_counts(F.col("terms"))).alias("term", "count"))
 
 
 def vocabulary(terms: DataFrame, max_features: int = 5000) -> DataFrame:
@@ -109,15 +114,3 @@ def vocabulary(terms: DataFrame, max_features: int = 5000) -> DataFrame:
     order = Window.orderBy(F.desc("frequency"), F.asc("term"))
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "term", "frequency",
                       "document_frequency")
-
-
-def tfidf(terms: DataFrame, vocab: DataFrame, n_docs: int, id_col: str = "post_id") -> DataFrame:
-    """L2-normalised ``count * (ln((1 + N) / (1 + df)) + 1)`` per post and vocabulary term.
-
-    The vocabulary has at most ``max_features`` rows, so it is broadcast.
-    """
-    idf = F.log((1.0 + n_docs) / (1.0 + F.col("document_frequency"))) + 1.0
-    v = F.broadcast(vocab.select("term", "rank", idf.alias("idf")))
-    raw = terms.join(v, "term").withColumn("raw", F.col("count") * F.col("idf"))
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col)))
-    return raw.select(id_col, "term", "rank", (F.col("raw") / norm).alias("weight"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wellscope.functions import text as tx
 from wellscope.functions.lexicons import Lexicons, load_lexicons
-from wellscope.operators import analytics
+from wellscope.operators import analytics, features
 from wellscope.operators import text as ops
 from wellscope.operators.clustering import cluster_quality
 from wellscope.operators.joins import attach_small
@@ -107,31 +107,16 @@ def lexicon_ratio_features(spark: SparkSession, root: str) -> DataFrame:
     return prepared_posts(spark, root).select("post_id", *ops.STAT_FEATURES[2:])
 
 
-def _terms(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    posts = prepared_posts(spark, root).select("post_id", "clean_text")
-    return posts, ops.post_terms(posts)
-
-
-def _persisted_terms(spark: SparkSession, root: str) -> tuple[int, DataFrame]:
-    """Post-term counts, kept for the vocabulary, the document count and the weights."""
-    posts = prepared_posts(spark, root).select("post_id", "clean_text") \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    terms = ops.post_terms(posts).persist(StorageLevel.MEMORY_AND_DISK)
-    return posts.count(), terms
-
-
 def tfidf_vocabulary(spark: SparkSession, root: str, max_features: int = 5000) -> DataFrame:
     """The most frequent unigrams and bigrams of the prepared corpus."""
-    _, terms = _terms(spark, root)
-    return ops.vocabulary(terms, max_features)
+    return ops.vocabulary(ops.post_terms(ops.with_terms(prepared_posts(spark, root))), max_features)
 
 
 def tfidf_weights(spark: SparkSession, root: str, max_features: int = 5000) -> DataFrame:
     """L2-normalised TF-IDF weight of every vocabulary term in every post."""
-    n_docs, terms = _persisted_terms(spark, root)
-    top = ops.vocabulary(terms, max_features)
-    vocab = F.broadcast(spark.createDataFrame(top.collect(), top.schema))
-    return ops.tfidf(terms, vocab, n_docs).select("post_id", "term", "weight")
+    posts = ops.with_terms(prepared_posts(spark, root)).select("post_id", "terms").persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = ops.vocabulary(ops.post_terms(posts), max_features).collect()
+    return features.tfidf_weights(posts, vocab, posts.count()).select("post_id", "term", "weight")
 
 
 def frequent_positive_words(posts: DataFrame, lex: Lexicons, n: int = 200) -> DataFrame:
@@ -240,9 +225,8 @@ def class_weights_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def assemble_post_features(spark: SparkSession, root: str, max_features: int = 5000) -> DataFrame:
     """Long-form model features: six standardised statistics, then TF-IDF by vocabulary rank."""
-    from wellscope.operators.features import assemble_long
     posts = prepared_posts(spark, root)
-    return assemble_long(posts, max_features)
+    return features.assemble_long(posts, max_features)
 
 
 def post_cluster_quality(spark: SparkSession, root: str) -> DataFrame:
