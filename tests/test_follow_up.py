@@ -42,6 +42,31 @@ def test_risk_factors(spark, request, folder):
     assert got.std_error.to_numpy() == pytest.approx(np.sqrt(np.diag(inverse @ by_user.T @ by_user @ inverse)), rel=1e-6)
 
 
+@pytest.mark.parametrize("folder", ["root", "odd_root"])
+def test_symptom_network(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    got = survey_statistics.symptom_influence_network(spark, path).toPandas()
+    rows = duck(path, survey_statistics_sql.ORDERED_SUBMISSIONS_SQL).astype(float)
+    items = list(rows.columns[1:])
+    earlier = rows.groupby("user_id")[items].shift()
+    known = earlier[items[0]].notna()
+    centred = [part[known] - part[known].groupby(rows.user_id[known]).transform("mean") for part in (earlier, rows[items])]
+    want, *_ = np.linalg.lstsq(*(part.to_numpy() for part in centred))
+    assert got.pivot(index="from_item", columns="to_item", values="effect").loc[items, items].to_numpy() == pytest.approx(want, abs=1e-8)
+
+
+def test_symptom_network_without_variation(spark, tmp_path):
+    import datetime as dt
+    items = [f"phq{i}" for i in range(1, 10)]
+    # Made-up submissions in which every item has the same value.
+    rows = [(i, i % 3, *[float(i % 2)] * 9, "male", *[dt.datetime(2026, 1, 1) + dt.timedelta(days=i)] * 2) for i in range(12)]
+    schema = "response_id long, user_id long, " + ", ".join(f"{c} double" for c in items) + ", sex string, event_time timestamp_ntz, received_at timestamp_ntz"
+    for name, part in (("equal", rows), ("empty", [])):
+        spark.createDataFrame(part, schema).write.parquet(str(tmp_path / name / "survey_responses.parquet"))
+        got = survey_statistics.symptom_influence_network(spark, str(tmp_path / name)).toPandas()
+        assert len(got) == 81 and got.effect.isna().all()
+
+
 @pytest.mark.parametrize("folder", ["root", "odd_root"])
 def test_forecast(spark, request, folder, tmp_path):
     path = request.getfixturevalue(folder)

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wellscope.operators.sequence import previous_by_key
 from wellscope.operators.survey import ITEMS
 from wellscope.plans.follow_up import current_submissions
 from wellscope.plans.survey_reports import prepared
@@ -13,6 +14,12 @@ from wellscope.session import run_path
 from wellscope.sources.tables import write_and_reload
 
 
+def _products(table: DataFrame, left: list[str], right: list[str], share: str = "1") -> np.ndarray:
+    """Sums over ``table`` of each product of a ``left`` and a ``right`` column, divided by ``share``."""
+    sums = table.agg(*[F.sum(F.expr(f"{a} * {b} / {share}")).alias(f"p{i}_{j}") for i, a in enumerate(left) for j, b in enumerate(right)])
+    return np.array([x or 0.0 for x in sums.first()], float).reshape(len(left), len(right))
+
+
 def questionnaire_reliability(spark: SparkSession, root: str) -> DataFrame:
     """Do the nine items measure one thing? Cronbach's alpha, also without each item, and each item's fit with the rest.
 
@@ -70,11 +77,7 @@ def severity_risk_factors(spark: SparkSession, root: str) -> DataFrame:
     if not found["n"]:
         return spark.createDataFrame([], schema)
 
-    def products(table: DataFrame, left: list, right: list) -> np.ndarray:
-        sums = table.agg(*[F.sum(F.col(a) * F.col(b)).alias(f"p{i}_{j}") for i, a in enumerate(left) for j, b in enumerate(right)])
-        return np.array(sums.first(), float).reshape(len(left), len(right))
-
-    both = products(rows, terms, [*terms, "total"])
+    both = _products(rows, terms, [*terms, "total"])
     scale = np.sqrt(np.maximum(np.diag(both), 1e-300))  # terms of equal length show whether they depend on each other
     if np.linalg.eigvalsh(both[:, :-1] / scale / scale[:, None])[0] < 1e-10:
         return spark.createDataFrame([(t, None, None) for t in terms], schema)
@@ -82,5 +85,31 @@ def severity_risk_factors(spark: SparkSession, root: str) -> DataFrame:
     estimate = inverse @ both[:, -1]
     residual = F.col("total") - sum(float(b) * F.col(t) for t, b in zip(terms, estimate))
     by_user = rows.groupBy("user_id").agg(*[F.sum(residual * F.col(t)).alias(t) for t in terms])
-    error = np.sqrt(np.diag(inverse @ products(by_user, terms, terms) @ inverse))
+    error = np.sqrt(np.diag(inverse @ _products(by_user, terms, terms) @ inverse))
     return spark.createDataFrame([(t, float(b), float(e)) for t, b, e in zip(terms, estimate, error)], schema)
+
+
+def symptom_influence_network(spark: SparkSession, root: str) -> DataFrame:
+    """How each symptom carries over to every symptom in a respondent's next submission.
+
+    Each later item is regressed on all nine earlier ones. Values count by how far they lie from the
+    respondent's own mean, so that lasting differences between people play no part: sums over respondents
+    take these means out of the sums over all pairs. Effects are null if the earlier items depend on each other.
+    """
+    rows = current_submissions(spark, root, ["event_time"]).select("user_id", "event_time", F.array(*ITEMS).alias("later"))
+    pairs = previous_by_key(rows, "user_id", ["event_time"], "later", "earlier").where("earlier is not null")
+    earlier, later = [f"earlier_{c}" for c in ITEMS], [f"later_{c}" for c in ITEMS]
+    pairs = write_and_reload(pairs.select("user_id", *[F.col(name)[i].alias(f"{name}_{c}") for name in ("earlier", "later")
+                                                       for i, c in enumerate(ITEMS)]), run_path(spark, "submission-pairs"))
+    by_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in earlier + later])
+    whole = _products(pairs, earlier, earlier + later)
+    within = whole - _products(by_user, earlier, earlier + later, "n")
+    spread = np.diag(within)
+    effects = np.full((len(ITEMS), len(ITEMS)), None, object)
+    if (spread > 1e-10 * np.diag(whole)).all():
+        scale = np.sqrt(spread)
+        known = within[:, :len(ITEMS)] / scale / scale[:, None]
+        if np.linalg.eigvalsh(known)[0] > 1e-10:
+            effects = np.linalg.solve(known, within[:, len(ITEMS):] / scale[:, None]) / scale[:, None]
+    return spark.createDataFrame([(a, b, None if e is None else float(e)) for a, row in zip(ITEMS, effects) for b, e in zip(ITEMS, row)],
+                                 "from_item string, to_item string, effect double")

@@ -38,3 +38,6 @@ SELECT user_id, phq9_total AS total, 1.0 AS intercept, age, happiness_score, phq
 FROM p WHERE age <= 120 AND NOT isnan(age) AND happiness_score IS NOT NULL AND NOT isnan(happiness_score)
   AND phq_day IS NOT NULL AND sex IN ('female', 'male', 'transgender')
 """
+
+# Current submissions in the order in which each respondent gave them.
+ORDERED_SUBMISSIONS_SQL = CURRENT_SUBMISSIONS_CTE + f"SELECT user_id, {', '.join(_ITEMS)} FROM c ORDER BY user_id, event_time"
