@@ -10,6 +10,7 @@ from wellscope.operators import metrics as mt
 from wellscope.operators.explain import importance_by_category as _by_category
 from wellscope.operators.explain import rank_features, top_features
 from wellscope.functions.lexicons import load_lexicons
+from wellscope.operators.isotonic import isotonic_shares
 from wellscope.operators.joins import attach_small
 from wellscope.operators.sequence import exclusive_running_sum
 from wellscope.sources.tables import (FEATURE_WEIGHTS, POST_TIMES, POSTS, PREDICTIONS, distinct_by_key, nan_to_null, post_scores,
@@ -182,13 +183,30 @@ def classifier_threshold_curve(spark: SparkSession, root: str) -> DataFrame:
         F.try_divide(hits, "_positives").alias("recall"), F.try_divide(alarms, "_negatives").alias("false_positive_rate"))
 
 
+def cross_validated_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores with a probability, of posts with a label, by classifiers that never saw them."""
+    return post_scores(spark, root).where("fold is not null and label in (0, 1) and prob is not null and not isnan(prob)")
+
+
+def calibrate_post_scores(spark: SparkSession, root: str) -> DataFrame:
+    """What each classifier's probabilities are worth: the share of posts that truly are labelled suicide.
+
+    The corrected probability never falls as the stated one rises, and fits the labels best among all that don't.
+    Scores that name no model are left out.
+    """
+    counts = cross_validated_scores(spark, root).where("model is not null").groupBy("model", "prob").agg(
+        F.count(F.lit(1)).alias("scores"), F.count_if(F.col("label") == 1).alias("positive"))
+    table = isotonic_shares(counts, "model", "prob", "positive", "scores", "calibrated")
+    return table.select("model", "prob", "scores", (F.col("positive") / F.col("scores")).alias("observed"), "calibrated")
+
+
 def find_label_errors(spark: SparkSession, root: str) -> DataFrame:
     """Posts whose label is doubted by classifiers that were fitted without them, for people to check.
 
     A classifier doubts a label when it finds the other class likelier, and at least as likely as it finds
     that class, on average, for the posts that are labelled with it.
     """
-    scores = post_scores(spark, root).where("fold is not null and label in (0, 1) and prob is not null and not isnan(prob)")
+    scores = cross_validated_scores(spark, root)
     other = F.when(F.col("label") == 1, 1 - F.col("prob")).otherwise(F.col("prob"))
     rows = scores.select("model", "post_id", F.col("label").cast("int").alias("label"), "prob", other.alias("contrary"))
     # The bar for a label's rows is the mean certainty of the model about the posts of the other class.
