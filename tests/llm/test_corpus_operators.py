@@ -5,12 +5,14 @@ from __future__ import annotations
 import base64
 import collections
 import hashlib
+import itertools
 import os
 import random
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wellscope.llm import (language_net, near_vectors, packing, quality_model, sharding, shingle_join, source_mix,
@@ -178,6 +180,29 @@ def test_signatures_meet_at_the_threshold():
             assert np.intersect1d(found[owner == 0], found[owner == 1]).size
 
 
+def test_rare_signatures_keep_all_links(spark):
+    # Made-up documents: all have a long passage in common, and some are near copies of others.
+    passage = prose(999, 120)
+    texts = [f"{prose(i, 215)} {passage} {prose(i + 500, 215)}" for i in range(60)]
+    texts += [f"{t} changed {i} at the end" for i, t in enumerate(texts[:20])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = shingle_join.summarised(docs, "bigint").cache()
+    signed = shingle_join.signed(docs).groupBy("signature").agg(F.collect_set("node").alias("nodes")).where("size(nodes) > 1")
+    shared = signed.select("signature", F.array_min("nodes").alias("leader"), F.explode("nodes").alias("node")).where("node != leader")
+    number = {r.node: r.doc_id for r in rows.collect()}
+
+    def pairs(members):
+        groups = collections.defaultdict(set)
+        for r in members.collect():
+            groups[r.signature].add(number[r.node])
+        return {p for g in groups.values() for p in itertools.combinations(sorted(g), 2)}
+
+    kept, every = pairs(shingle_join.rarest(shared, rows)), pairs(signed.select("signature", F.explode("nodes").alias("node")))
+    assert {(i, 60 + i) for i in range(20)} <= kept <= every and len(kept) < len(every) / 2
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_groups(docs).collect()}
+    assert found == {i: i % 60 for i in range(80)}
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(50)] + [(7, 7), (60, 61)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -10,6 +10,7 @@ share. No link is lost, and every candidate is checked on the whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -90,36 +91,76 @@ class WordHasher:
         return np.unique(mix(joined))
 
 
-def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The signatures of non-empty sets, and the number of the set that each is from."""
-    sizes = np.array([len(s) for s in sets])
-    owner, elements = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+@dataclass
+class Parts:
+    """Sets cut into parts to meet others of a band: ``place`` is the part of each element, and of each part there
+    is its ``owner``, its ``number`` and whether it is ``filled``. Similar sets have ``differ`` unequal parts at most."""
+    meet: np.ndarray
+    differ: np.ndarray
+    place: np.ndarray
+    owner: np.ndarray
+    number: np.ndarray
+    filled: np.ndarray
+
+
+def cut_into_parts(sizes: np.ndarray, owner: np.ndarray, elements: np.ndarray) -> Iterator[Parts]:
+    """The parts of sets for meeting those of their own band, then for those of the next."""
     band = np.searchsorted(BAND_STARTS, sizes, "right") - 1
-    low, high = (elements & np.uint64(0xFFFFFFFF)).astype(float), (elements >> np.uint64(32)).astype(float)
-    found, owners = [], []
-    for meet in (band, band + 1):  # with sets of the same band, and with those of the next
+    for meet in (band, band + 1):
         largest = np.ceil(BAND_STARTS[meet + 1]).astype(np.int64) - 1
         differ = 2 * largest // 9  # 2 (1 - 0.8) / (1 + 0.8) of the size
         parts = np.maximum(differ + 1, -(-largest // 4))
         offset = np.concatenate([[0], np.cumsum(parts)])
         place = (mix(elements + np.uint64(77)) % parts[owner].astype(np.uint64)).astype(np.int64) + offset[owner]
-        filled = np.bincount(place, minlength=offset[-1]) > 0
+        part_owner = np.repeat(np.arange(len(sizes)), parts)
+        yield Parts(meet, differ, place, part_owner, np.arange(offset[-1]) - offset[part_owner],
+                    np.bincount(place, minlength=offset[-1]) > 0)
+
+
+def flattened(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    sizes = np.array([len(s) for s in sets])
+    return sizes, np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
+
+
+def marked(signature: np.ndarray, meet: np.ndarray) -> np.ndarray:
+    """Signatures whose last bit tells a set's two bands apart."""
+    return (signature & ~np.uint64(1)) | (meet.astype(np.uint64) & np.uint64(1))
+
+
+def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of non-empty sets, and the number of the set that each is from."""
+    sizes, owner, elements = flattened(sets)
+    low, high = (elements & np.uint64(0xFFFFFFFF)).astype(float), (elements >> np.uint64(32)).astype(float)
+    found, owners = [], []
+    for p in cut_into_parts(sizes, owner, elements):
         # Sums of 32-bit halves are exact in a double.
-        sums = [np.bincount(place, half, offset[-1]).astype(np.uint64) for half in (low, high)]
-        part_owner = np.repeat(np.arange(len(sets)), parts)
-        number = np.arange(offset[-1]) - offset[part_owner]
-        label = mix((meet[part_owner].astype(np.uint64) << np.uint64(40)) + number.astype(np.uint64))
-        found.append(mix(sums[0] * FACTORS[0] + sums[1] * FACTORS[1] + label)[filled])
-        owners.append(part_owner[filled])
-        # Where as many parts are empty as must be equal, the equal ones may all be empty. This
+        sums = [np.bincount(p.place, half, len(p.owner)).astype(np.uint64) for half in (low, high)]
+        meet = p.meet[p.owner]
+        label = mix((meet.astype(np.uint64) << np.uint64(40)) + p.number.astype(np.uint64))
+        found.append(marked(mix(sums[0] * FACTORS[0] + sums[1] * FACTORS[1] + label), meet)[p.filled])
+        owners.append(p.owner[p.filled])
+        # Where no more parts are filled than may differ, the equal ones may all be empty. This
         # then holds for both sets, and they meet by a common element.
-        empty = np.bincount(part_owner[~filled], minlength=len(sets))
-        bare = (empty >= parts - differ)[owner]
-        found.append(mix(elements[bare] + mix(meet[owner[bare]].astype(np.uint64) + np.uint64(1 << 50))))
+        bare = (np.bincount(p.owner[p.filled], minlength=len(sets)) <= p.differ)[owner]
+        meet = p.meet[owner[bare]]
+        found.append(marked(mix(elements[bare] + mix(meet.astype(np.uint64) + np.uint64(1 << 50))), meet))
         owners.append(owner[bare])
     return np.concatenate(found), np.concatenate(owners)
 
 
+def spare_signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """How many signatures each set can do without, by their last bit.
+
+    All but ``differ`` of a set's filled parts are equal in a similar set. Without all but one of
+    those, whichever they are, the two still meet.
+    """
+    spare = np.zeros((2, len(sets)), np.int64)
+    for p in cut_into_parts(*flattened(sets)):
+        filled = np.bincount(p.owner[p.filled], minlength=len(sets))
+        spare[p.meet & 1, np.arange(len(sets))] = np.maximum(filled - p.differ - 1, 0)
+    return spare
+
+
 def set_summary(shingles: np.ndarray) -> tuple[int, list[int]]:
     """A hash of the whole set, and the parity of its elements in each of 1024 cells.
 
@@ -151,13 +192,13 @@ def by_text(docs: DataFrame, schema: str, rows) -> DataFrame:
 
 
 def summarised(docs: DataFrame, id_type: str) -> DataFrame:
-    names = ["doc_id", "n_shingles", "node", *[f"s{i}" for i in range(SKETCH_WORDS)]]
+    names = ["doc_id", "n_shingles", "node", "spare0", "spare1", *[f"s{i}" for i in range(SKETCH_WORDS)]]
 
     def rows(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
         found = [set_summary(s) for s in sets]
         return pa.RecordBatch.from_arrays(
             [ids, pa.array([len(s) for s in sets], pa.int64()), pa.array([w for w, _ in found], pa.int64()),
-             *[pa.array([b[i] for _, b in found], pa.int64()) for i in range(SKETCH_WORDS)]], names)
+             *[pa.array(n) for n in spare_signatures(sets)], *[pa.array([b[i] for _, b in found], pa.int64()) for i in range(SKETCH_WORDS)]], names)
 
     return by_text(docs, f"doc_id {id_type}, " + ", ".join(f"{n} long" for n in names[1:]), rows)
 
@@ -229,6 +270,22 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFr
     return both.where(common * 100 >= (F.size("_a") + F.size("_b") - common) * 80).select("a", "b")
 
 
+def rarest(shared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``signature`` and ``node`` of all nodes of the ``shared`` signatures, without those each node can spare.
+
+    A node spares the signatures that most nodes have. As all nodes rank them alike, two similar
+    ones keep the rarest that they share.
+    """
+    members = shared.select("signature", "node").union(shared.select("signature", "leader").distinct())
+    sizes = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("_others"))
+    half = F.col("signature").bitwiseAND(F.lit(1))
+    common = Window.partitionBy("node", half).orderBy(F.desc("_others"), "signature")
+    return (members.join(sizes, "signature").withColumn("_place", F.row_number().over(common))
+            .join(nodes.select("node", "spare0", "spare1"), "node")
+            .where(F.col("_place") > F.when(half == 0, F.col("spare0")).otherwise(F.col("spare1")))
+            .select("signature", "node"))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -246,7 +303,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sketch = [f"s{i}" for i in range(SKETCH_WORDS)]
     nodes = (rows.where("n_shingles > 0").groupBy("node")
              .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
-                  *[F.first(s).alias(s) for s in sketch]))
+                  *[F.first(s).alias(s) for s in ("spare0", "spare1", *sketch)]))
     nodes = write_and_reload(nodes, run_path(spark, "shingle-nodes"))
     # The rows of a signature stream past in the order of their nodes; each node but the first is kept once.
     run = Window.partitionBy("signature").orderBy("node")
@@ -254,17 +311,18 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     shared = (signed(docs.select("doc_id", "text"))
               .withColumn("_before", F.lag("node").over(run)).withColumn("leader", F.first("node").over(so_far))
               .where("_before != node").select("signature", "node", "leader"))
-    shared = write_and_reload(shared, run_path(spark, "shared-signatures"))
+    members = write_and_reload(rarest(write_and_reload(shared, run_path(spark, "shared-signatures")), nodes),
+                               run_path(spark, "rare-signatures"))
     short = nodes.select("node", "n_shingles", *[folded(i) for i in range(SHORT_WORDS)])
     n, m = short.alias("n"), short.alias("m")
-    near = (shared.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    near = (members.join(members.groupBy("signature").agg(F.min("node").alias("a")), "signature")
+            .where("a != node").select("a", F.col("node").alias("b")).distinct()
             .join(n, F.col("b") == F.col("n.node")).join(m, F.col("a") == F.col("m.node"))
             .where(may_be_similar("n", "m", "f", SHORT_WORDS)).select("a", "b"))
     stars = likely_pairs(near, nodes).groupBy("b").agg(F.min("a").alias("a"))
     texts = docs.select("doc_id", "text")
     links = write_and_reload(similar_pairs(stars.checkpoint(), nodes, texts), run_path(spark, "shingle-links"))
     groups = connected_components(links)
-    members = shared.select("signature", "node").union(shared.select("signature", "leader").distinct())
     placed = (members.join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("_l"), F.max("component").alias("_h")).where("_l != _h")
