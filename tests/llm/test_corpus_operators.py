@@ -8,6 +8,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -99,6 +100,13 @@ def test_mixed_documents_follow_the_schedule(spark):
     assert all((r.slot, r.weight) == (f"slot {r.doc_id}", f"w{r.doc_id}") for r in got)
 
 
+def test_mixing_moves_texts_twice(spark):
+    mixed = source_mix.mixed_documents(spark.createDataFrame(ROWS, SCHEMA))
+    plan = spark._jvm.PythonSQLUtils.explainString(mixed._jdf.queryExecution(), "formatted")
+    moved = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[[^\n]*\b(?:text|_doc)#", plan)
+    assert len(moved) == 2
+
+
 def test_one_document_of_each_group_stays(spark):
     # Made-up documents: ids that are null, and one that two different texts share.
     a, b, c = (prose(i, 150) for i in (1, 2, 3))

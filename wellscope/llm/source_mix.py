@@ -149,15 +149,22 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share
     """The mix in whole documents, in the order in which the schedule begins to read them.
 
     A document is repeated as often as the mix begins to read it. Each partition holds a stretch of the
-    schedule, and so every source close to its weight.
+    schedule, and so every source close to its weight. Documents are placed without their texts, which then
+    move twice: to their places, and into the order of the schedule.
     """
-    read = ("doc_id", "text", "source")
-    others = [c for c in docs.columns if c not in read]  # kept apart, as some may be named like columns added here
-    spans, schedule = read_passes(docs.select(*read, F.struct(*others).alias("_others")),
-                                  weights, share, most, block_words, seed)
-    return (spans.where("_to > _from").withColumn("block", F.floor(F.col("_from") / F.col("_block_words")))
-            .join(schedule, ["source_no", "block"]).orderBy("slot", "_from")
-            .select(*[F.col(c) if c in read else F.col("_others")[c].alias(c) for c in docs.columns]))
+    key = F.xxhash64("doc_id", "text", F.col("text").isNull(), "source").alias("_key")
+    spans, schedule = read_passes(docs.select("doc_id", "text", "source", key), weights, share, most, block_words, seed)
+    places = (spans.where("_to > _from").withColumn("block", F.floor(F.col("_from") / F.col("_block_words")))
+              .join(schedule, ["source_no", "block"]).groupBy("_key", "source_no", "rank")
+              .agg(F.collect_list(F.struct("slot", "_from")).alias("_places")))
+    # Rows that are alike have one key; the first of them gets the places of the first rank, and so on.
+    both = (docs.select(F.struct(*docs.columns).alias("_doc"), key)
+            .unionByName(places.select("_key", "rank", "_places"), allowMissingColumns=True).repartition("_key")
+            .withColumn("_is_doc", F.col("_doc").isNotNull()))
+    met = (both.withColumn("_copy", F.row_number().over(Window.partitionBy("_key", "_is_doc").orderBy("rank")))
+           .withColumn("_places", F.max("_places").over(Window.partitionBy("_key", "_copy"))))
+    return (met.where("_is_doc").select("_doc", F.explode("_places").alias("_place"))
+            .orderBy("_place.slot", "_place._from").select("_doc.*"))
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
