@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 
 from wellscope.operators.embeddings import embed_text
@@ -22,6 +25,30 @@ def test_impute_recovers_linear_relation(spark):
     assert all(r.x is not None and r.y is not None for r in out.values())
 
 
+def test_rounds_follow_each_other_without_storing_rows(spark):
+    # made-up table: four related columns, a third of the cells missing, one column never observed
+    rng = np.random.default_rng(3)
+    table = rng.normal(size=(300, 5)) @ rng.normal(size=(5, 5))
+    table[rng.random(table.shape) < 0.3] = np.nan
+    table[:, 4] = np.nan
+    names = list("abcde")
+    df = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(table)], ["id", *names]).repartition(3)
+    missing = np.isnan(table)
+    want = np.where(missing, np.append(np.nanmean(table[:, :4], axis=0), 0), table)
+    for _ in range(4):
+        last = want.copy()
+        for j in range(4):
+            x, seen = np.delete(last, j, axis=1), ~missing[:, j]
+            x = np.hstack([np.ones((300, 1)), x])
+            coef = np.linalg.solve(x[seen].T @ x[seen] + np.diag([0, 0.1, 0.1, 0.1, 0.1]), x[seen].T @ table[seen, j])
+            want[:, j] = np.where(seen, table[:, j], x @ coef)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    stored = set(folder.glob("rdd-*"))
+    got = iterative_impute(df, names, "id", rounds=4, ridge=0.1).toPandas().sort_values("id")
+    assert np.allclose(got[names], want)
+    assert set(folder.glob("rdd-*")) == stored
+
+
 def test_embeddings_zero_and_encoder(spark):
     df = spark.createDataFrame([(1, "ab"), (2, None), (3, "abcd")], "id long, t string")
     zeros = embed_text(df, "t", dim=8).collect()
