@@ -211,6 +211,24 @@ def test_rare_signatures_keep_all_links(spark):
     assert found == {i: i % 60 for i in range(80)}
 
 
+def test_copies_of_one_text_meet_at_that_text(spark, monkeypatch):
+    # Made-up copies: each is similar to the first text and to no other copy, or to few.
+    words, texts = prose(77, 400).split(), []
+    for i in range(60):
+        places = set(range(6 + i % 7, 400, 80))
+        texts.append(" ".join(f"changed{i}" if (j - i) % 400 in places else w for j, w in enumerate(words)))
+    docs = spark.createDataFrame(list(enumerate([" ".join(words), *texts])), "doc_id long, text string")
+    compared, similar_pairs = [], shingle_join.similar_pairs
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, *others)
+
+    monkeypatch.setattr(shingle_join, "similar_pairs", counted)
+    assert {r.component_id for r in shingle_join.similar_groups(docs).collect()} == {0}
+    assert sum(compared) <= 3 * len(texts)
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(50)] + [(7, 7), (60, 61)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

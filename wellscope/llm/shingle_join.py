@@ -151,13 +151,14 @@ def signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def spare_signatures(sets: list[np.ndarray]) -> np.ndarray:
     """How many signatures each set can do without, by their last bit.
 
-    All but ``differ`` of a set's filled parts are equal in a similar set. Without all but one of
-    those, whichever they are, the two still meet.
+    A similar set has at most 5/4 of the size, and the two differ in a ninth of both sizes at most. All
+    other filled parts are equal. Without all but one of those, whichever they are, the two still meet.
     """
+    sizes, owner, elements = flattened(sets)
     spare = np.zeros((2, len(sets)), np.int64)
-    for p in cut_into_parts(*flattened(sets)):
+    for p in cut_into_parts(sizes, owner, elements):
         filled = np.bincount(p.owner[p.filled], minlength=len(sets))
-        spare[p.meet & 1, np.arange(len(sets))] = np.maximum(filled - p.differ - 1, 0)
+        spare[p.meet & 1, np.arange(len(sets))] = np.maximum(filled - np.minimum(p.differ, (sizes + 5 * sizes // 4) // 9) - 1, 0)
     return spare
 
 
@@ -232,9 +233,13 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return by_text(docs, "node long, shingles array<long>", rows)
 
 
+def parities_apart(a: str, b: str, sketch: str = "s", words: int = SKETCH_WORDS) -> Column:
+    return sum(F.bit_count(F.col(f"{a}.{sketch}{i}").bitwiseXOR(F.col(f"{b}.{sketch}{i}"))) for i in range(words))
+
+
 def may_be_similar(a: str, b: str, sketch: str = "s", words: int = SKETCH_WORDS) -> Column:
     """False only if sizes or parities rule out a similarity of 0.8."""
-    differ = sum(F.bit_count(F.col(f"{a}.{sketch}{i}").bitwiseXOR(F.col(f"{b}.{sketch}{i}"))) for i in range(words))
+    differ = parities_apart(a, b, sketch, words)
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     return (differ * 9 <= n + m) & (n * 5 >= m * 4) & (m * 5 >= n * 4)
 
@@ -248,14 +253,15 @@ def folded(i: int) -> Column:
 
 
 def likely_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` (``a``, ``b``) of nodes that their long sketches don't rule out."""
+    """Those of the ``pairs`` (``a``, ``b``) of nodes that their long sketches don't rule out, and how many
+    parities ``differ``."""
     n, m = nodes.alias("n"), nodes.alias("m")
     return (pairs.join(n, F.col("a") == F.col("n.node")).join(m, F.col("b") == F.col("m.node"))
-            .where(may_be_similar("n", "m")).select("a", "b"))
+            .where(may_be_similar("n", "m")).select(*pairs.columns, parities_apart("n", "m").alias("differ")))
 
 
 def similar_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the distinct ``pairs`` (``a``, ``b``) of nodes whose sets share 80 % of their union."""
+    """Those of the distinct ``pairs`` (``a``, ``b`` and more columns) of nodes whose sets share 80 % of their union."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
     # Hashed ids have ID_BUCKETS values at most, so they can be broadcast. They keep most other texts
     # from being read into sets; the join on the node then drops the rest.
@@ -267,11 +273,12 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFr
     both = (pairs.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b")), "b")
             .join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a")), "a"))
     common = F.size(F.array_intersect("_a", "_b"))
-    return both.where(common * 100 >= (F.size("_a") + F.size("_b") - common) * 80).select("a", "b")
+    return both.where(common * 100 >= (F.size("_a") + F.size("_b") - common) * 80).select(*pairs.columns)
 
 
 def rarest(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     """``signature`` and ``node`` of all nodes of the ``shared`` signatures, without those each node can spare.
+    ``common`` is the number of signatures that a node shared before.
 
     A node spares the signatures that most nodes have. As all nodes rank them alike, two similar
     ones keep the rarest that they share.
@@ -279,11 +286,12 @@ def rarest(shared: DataFrame, nodes: DataFrame) -> DataFrame:
     members = shared.select("signature", "node").union(shared.select("signature", "leader").distinct())
     sizes = shared.groupBy("signature").agg(F.count(F.lit(1)).alias("_others"))
     half = F.col("signature").bitwiseAND(F.lit(1))
-    common = Window.partitionBy("node", half).orderBy(F.desc("_others"), "signature")
-    return (members.join(sizes, "signature").withColumn("_place", F.row_number().over(common))
+    own = Window.partitionBy("node", half)
+    return (members.join(sizes, "signature").withColumn("_place", F.row_number().over(own.orderBy(F.desc("_others"), "signature")))
+            .withColumn("common", F.count(F.lit(1)).over(own))
             .join(nodes.select("node", "spare0", "spare1"), "node")
             .where(F.col("_place") > F.when(half == 0, F.col("spare0")).otherwise(F.col("spare1")))
-            .select("signature", "node"))
+            .select("signature", "node", "common"))
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -294,8 +302,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     them. Texts without words, null ones included, link with nothing and keep their own id. Ids may
     repeat or be null; nulls count as larger than all ids.
 
-    Every node is first compared with the smallest node that it shares a signature with. Pairs that
-    share a signature and are not connected by these links are then compared one by one.
+    Every node is first compared with the centres of its signatures: of the nodes there, the one with the
+    most signatures in common with others, as an original has among its edited copies. Pairs that share a
+    signature and are not connected by these links are then compared one by one.
     """
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -315,25 +324,34 @@ def similar_groups(docs: DataFrame) -> DataFrame:
                                run_path(spark, "rare-signatures"))
     short = nodes.select("node", "n_shingles", *[folded(i) for i in range(SHORT_WORDS)])
     n, m = short.alias("n"), short.alias("m")
-    near = (members.join(members.groupBy("signature").agg(F.min("node").alias("a")), "signature")
-            .where("a != node").select("a", F.col("node").alias("b")).distinct()
+    centres = members.groupBy("signature").agg(F.max(F.struct("common", "node")).alias("_centre"))
+    near = (members.select("signature", "node").join(centres, "signature").where("_centre.node != node")
+            .groupBy(F.col("_centre.node").alias("a"), F.col("node").alias("b")).agg(F.max("_centre.common").alias("common"))
             .join(n, F.col("b") == F.col("n.node")).join(m, F.col("a") == F.col("m.node"))
-            .where(may_be_similar("n", "m", "f", SHORT_WORDS)).select("a", "b"))
-    stars = likely_pairs(near, nodes).groupBy("b").agg(F.min("a").alias("a"))
+            .where(may_be_similar("n", "m", "f", SHORT_WORDS)).select("a", "b", "common"))
+    stars = (likely_pairs(near, nodes).groupBy("b")
+             .agg(F.array_distinct(F.array(F.max_by("a", F.struct("common", "a")), F.min_by("a", F.struct("differ", "a")))).alias("a"))
+             .select(F.explode("a").alias("a"), "b"))
     texts = docs.select("doc_id", "text")
     links = write_and_reload(similar_pairs(stars.checkpoint(), nodes, texts), run_path(spark, "shingle-links"))
     groups = connected_components(links)
     placed = (members.join(groups, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("_l"), F.max("component").alias("_h")).where("_l != _h")
-    open_rows = placed.join(mixed.select("signature"), "signature").join(short, "node").checkpoint()
+    # Similar texts share most of their signatures. Of those with the same nodes, one is enough.
+    same_nodes = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"_nodes{i}") for i in range(2)]
+    mixed = (placed.groupBy("signature").agg(F.min("component").alias("_l"), F.max("component").alias("_h"), *same_nodes)
+             .where("_l != _h").groupBy("_nodes0", "_nodes1").agg(F.min("signature").alias("signature")))
+    open_rows = placed.join(mixed.select("signature"), "signature").join(nodes, "node").checkpoint()
     x, y = open_rows.alias("x"), open_rows.alias("y")
     rest = (x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.component") < F.col("y.component"))
-                   & may_be_similar("x", "y", "f", SHORT_WORDS))
-            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    more = similar_pairs(likely_pairs(rest, nodes).checkpoint(), nodes, texts)
-    groups = connected_components(links.union(more))
-    placed = nodes.join(groups, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
+                   & may_be_similar("x", "y"))
+            .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.component").alias("_x"),
+                    F.col("y.component").alias("_y")).distinct())
+    # Only components are left to be connected, however many links lie between two of them.
+    more = similar_pairs(rest.checkpoint(), nodes, texts).select(F.col("_x").alias("a"), F.col("_y").alias("b"))
+    merged = connected_components(more).select(F.col("node").alias("component"), F.col("component").alias("_merged"))
+    placed = (nodes.join(groups, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("component"))
+              .join(merged, "component", "left").select("node", "first_id", F.coalesce("_merged", "component").alias("component")))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     ids = placed.join(smallest, "component").select("node", "component_id")
     return (rows.join(ids, "node", "left")
